@@ -60,7 +60,7 @@ def rate_text(c: Column | str) -> Column:
 def date_text(c: Column | str) -> Column:
     """Date text written exactly as yyyy-MM-dd, else NULL."""
     c = _col(c)
-    return F.when(c.rlike(_DATE_RE), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(_DATE_RE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def decode_game_type(c: Column | str) -> Column:

@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dugout.operators.checks import assert_no_duplicates, assert_required
 from dugout.operators.facts_io import write_fact
-from dugout.plans import facts
+from dugout.plans import facts, ingest
+from dugout.schemas import KEYS, MAX_LENGTH, REQUIRED
+from dugout.sources import feeds
 from dugout.session import scratch_path
 from dugout.sources.tables import TableSet
 from dugout.sources.warehouse import Warehouse
@@ -69,3 +72,129 @@ def batting_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 def team_batting_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
     return facts.team_batting_to_date(t.batting_log, t.games)
+
+
+# ---- feeds and ingest ----
+
+def busiest_listing_date(t: TableSet) -> str:
+    """The schedule date text with the most listings (earliest on ties)."""
+    row = (
+        t.schedule_feed.where(F.col("game_date").isNotNull())
+        .groupBy("game_date")
+        .count()
+        .orderBy(F.desc("count"), "game_date")
+        .first()
+    )
+    return row["game_date"]
+
+
+def feed_load_date(t: TableSet):
+    """The load date of a run over the whole feeds: the day of the latest listing fetch."""
+    return t.schedule_feed.agg(F.to_date(F.max("loaded_at"))).first()[0]
+
+
+def scan_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return feeds.scan_schedule(t.schedule_feed, busiest_listing_date(t))
+
+
+def scan_schedule_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    import datetime as dt
+
+    t = TableSet(spark, tables_dir)
+    mid = dt.date.fromisoformat(busiest_listing_date(t))
+    return feeds.scan_schedule_range(t.schedule_feed, mid - dt.timedelta(days=3), mid + dt.timedelta(days=3))
+
+
+def scan_boxscores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.scan_boxscores(TableSet(spark, tables_dir).boxscore_feed)
+
+
+def latest_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.latest_profiles(TableSet(spark, tables_dir).profile_feed)
+
+
+def participants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.participants(TableSet(spark, tables_dir).boxscore_feed)
+
+
+def lookup_team_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return ingest.lookup_team_id(t.profile_feed, t.teams)
+
+
+def load_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    games, _ = ingest.load_games(TableSet(spark, tables_dir).schedule_feed)
+    return games
+
+
+def _checked_write(wh: Warehouse, name: str, df: DataFrame) -> DataFrame:
+    df = df.checkpoint()
+    assert_no_duplicates(df, KEYS[name], name)
+    assert_required(df, KEYS[name], REQUIRED.get(name, []), MAX_LENGTH.get(name, {}), name)
+    wh.overwrite(name, df, reads_itself=False)
+    return wh.read(name)
+
+
+def upsert_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    source, _ = ingest.load_games(t.schedule_feed)
+    return _checked_write(new_warehouse(spark), "games", ingest.upsert_games(t.games, source))
+
+
+def upsert_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    table, _, _ = ingest.upsert_teams(t.teams, t.schedule_feed, feed_load_date(t))
+    return _checked_write(new_warehouse(spark), "teams", table)
+
+
+def upsert_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    table, _, _ = ingest.upsert_venues(t.venues, t.schedule_feed)
+    return _checked_write(new_warehouse(spark), "venues", table)
+
+
+def _line_context(t: TableSet) -> DataFrame:
+    games, _ = ingest.load_games(t.schedule_feed)
+    return games
+
+
+def load_batting_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    lines, _ = ingest.load_batting_lines(t.boxscore_feed, _line_context(t))
+    return lines
+
+
+def load_pitching_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    lines, _ = ingest.load_pitching_lines(t.boxscore_feed, _line_context(t))
+    return lines
+
+
+def _append_job(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    name = f"{kind}_log"
+    loader = ingest.load_batting_lines if kind == "batting" else ingest.load_pitching_lines
+    lines, _ = loader(t.boxscore_feed, _line_context(t))
+    stored = getattr(t, name)
+    accepted, _ = ingest.append_new_lines(stored, lines, kind)
+    accepted = accepted.checkpoint()
+    assert_no_duplicates(accepted, KEYS[name], name)
+    wh = new_warehouse(spark)
+    wh.append(name, accepted)
+    return wh.read(name)
+
+
+def append_new_batting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _append_job(spark, tables_dir, "batting")
+
+
+def append_new_pitching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _append_job(spark, tables_dir, "pitching")
+
+
+def upsert_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    wh = new_warehouse(spark)
+    table, _, _ = ingest.upsert_players(wh.read("players"), t.profile_feed, t.teams)
+    return _checked_write(wh, "players", table)
