@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dugout.operators.checks import assert_no_duplicates, assert_required
 from dugout.operators.facts_io import write_fact
-from dugout.plans import facts, ingest
+from dugout.plans import facts, ingest, reports
 from dugout.schemas import KEYS, MAX_LENGTH, REQUIRED
 from dugout.sources import feeds
 from dugout.session import scratch_path
@@ -198,3 +198,82 @@ def upsert_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = new_warehouse(spark)
     table, _, _ = ingest.upsert_players(wh.read("players"), t.profile_feed, t.teams)
     return _checked_write(wh, "players", table)
+
+
+# ---- reports ----
+
+def batting_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return reports.batting_leaders(t.batting_log, t.games)
+
+
+def pitching_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return reports.pitching_leaders(t.pitching_log, t.games)
+
+
+def home_away_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return reports.home_away_splits(t.batting_log, t.games)
+
+
+def opponent_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return reports.opponent_splits(t.batting_log, t.games)
+
+
+def hitting_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return reports.hitting_streaks(t.batting_log, t.games)
+
+
+def rolling_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return reports.rolling_form(t.batting_log, t.games)
+
+
+def player_team_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return reports.player_team_history(t.batting_log, t.pitching_log)
+
+
+def doubleheaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return reports.doubleheaders(t.batting_log, t.pitching_log, t.games)
+
+
+def pitch_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return reports.pitch_efficiency(t.pitching_log, t.games)
+
+
+def pitcher_rest_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.pitcher_rest_days(TableSet(spark, tables_dir).pitching_log)
+
+
+def team_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.team_standings(TableSet(spark, tables_dir).games)
+
+
+def head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.head_to_head(TableSet(spark, tables_dir).games)
+
+
+def venue_run_environment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return reports.venue_run_environment(t.games, t.venues)
+
+
+def score_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return reports.score_reconciliation(t.games, t.batting_log)
+
+
+def daily_league_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return reports.daily_league_summary(t.batting_log, t.games)
+
+
+def roster_size_by_team_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return reports.roster_size_by_team_season(t.batting_log, t.pitching_log)
