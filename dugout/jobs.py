@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dugout.operators.checks import assert_no_duplicates, assert_required
 from dugout.operators.facts_io import write_fact
-from dugout.plans import facts, ingest, reports
+from dugout.plans import approx, facts, ingest, quality, reports
 from dugout.schemas import KEYS, MAX_LENGTH, REQUIRED
 from dugout.sources import feeds
 from dugout.session import scratch_path
@@ -277,3 +277,69 @@ def daily_league_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def roster_size_by_team_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
     return reports.roster_size_by_team_season(t.batting_log, t.pitching_log)
+
+
+# ---- quality ----
+
+def _checked_tables(t: TableSet) -> dict:
+    return {name: getattr(t, name) for name in quality.CHECKED_TABLES}
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_unique(_checked_tables(TableSet(spark, tables_dir)))
+
+
+def check_required(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_required(_checked_tables(TableSet(spark, tables_dir)))
+
+
+def orphan_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return quality.orphan_log_lines(t.batting_log, t.pitching_log, t.games)
+
+
+def games_missing_boxscore(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return quality.games_missing_boxscore(t.schedule_feed, t.boxscore_feed)
+
+
+def repeat_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return quality.repeat_fetches(t.schedule_feed, t.boxscore_feed, t.profile_feed)
+
+
+def team_name_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return quality.team_name_changes(t.schedule_feed, t.teams)
+
+
+def late_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return quality.late_corrections(t.schedule_feed, t.games)
+
+
+def route_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    rejects = quality.route_rejects(
+        t.schedule_feed, t.boxscore_feed, t.profile_feed, t.teams, t.venues, t.batting_log, t.pitching_log,
+        feed_load_date(t),
+    )
+    wh = new_warehouse(spark)
+    wh.write_other("rejects", rejects, mode="overwrite")
+    return spark.read.parquet(wh.path("rejects"))
+
+
+# ---- approximate ----
+
+def approx_distinct_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return approx.approx_distinct_players(t.batting_log, t.pitching_log)
+
+
+def approx_pitch_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_pitch_count_quantiles(TableSet(spark, tables_dir).pitching_log)
+
+
+def approx_ops_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return approx.approx_ops_distribution(t.batting_log, t.games)
