@@ -28,7 +28,9 @@ def _col(c: Column | str) -> Column:
 def integer_text(c: Column | str) -> Column:
     """Integer text with optional surrounding white space, else NULL."""
     c = _col(c)
-    return F.when(c.rlike(_INT_RE), F.regexp_extract(c, _INT_RE, 1).try_cast("int"))
+    # The cast itself ignores surrounding white space; the pattern keeps out
+    # decimals and exponents, which a cast would otherwise accept or round.
+    return F.when(c.rlike(_INT_RE), c.try_cast("int"))
 
 
 def count_text(c: Column | str) -> Column:
@@ -49,7 +51,7 @@ def count_unreadable(c: Column | str) -> Column:
 def decimal_text(c: Column | str) -> Column:
     """Decimal text such as '5.2' or '.250' as a double, else NULL."""
     c = _col(c)
-    return F.when(c.rlike(_DECIMAL_RE), F.regexp_extract(c, _DECIMAL_RE, 1).try_cast("double"))
+    return F.when(c.rlike(_DECIMAL_RE), c.try_cast("double"))
 
 
 def rate_text(c: Column | str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dugout.operators.checks import assert_no_duplicates, assert_required
 from dugout.operators.facts_io import write_fact
-from dugout.plans import approx, facts, ingest, quality, reports
+from dugout.plans import approx, facts, ingest, load, quality, refresh, reports
 from dugout.schemas import KEYS, MAX_LENGTH, REQUIRED
 from dugout.sources import feeds
 from dugout.session import scratch_path
@@ -343,3 +343,48 @@ def approx_pitch_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 def approx_ops_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
     return approx.approx_ops_distribution(t.batting_log, t.games)
+
+
+# ---- loads ----
+
+def loaded_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
+    """A new warehouse holding the stored tables of `tables_dir`."""
+    wh = new_warehouse(spark)
+    wh.import_tables(tables_dir)
+    return wh
+
+
+def feed_dates(t: TableSet):
+    """First and last listing dates of the landed schedule."""
+    from dugout.functions.parse import date_text
+
+    row = t.schedule_feed.select(date_text("game_date").alias("d")).agg(F.min("d"), F.max("d")).first()
+    return row[0], row[1]
+
+
+def daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    import datetime as dt
+
+    t = TableSet(spark, tables_dir)
+    day = dt.date.fromisoformat(busiest_listing_date(t))
+    wh = loaded_warehouse(spark, tables_dir)
+    return load.daily_load(wh, t.schedule_feed, t.boxscore_feed, t.profile_feed, day, day)
+
+
+def backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    start, end = feed_dates(t)
+    wh = loaded_warehouse(spark, tables_dir)
+    return load.backfill(wh, t.schedule_feed, t.boxscore_feed, t.profile_feed, start, end, end)
+
+
+def incremental_fact_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build both facts, run the busiest date's daily load, refresh what it touched."""
+    import datetime as dt
+
+    t = TableSet(spark, tables_dir)
+    day = dt.date.fromisoformat(busiest_listing_date(t))
+    wh = loaded_warehouse(spark, tables_dir)
+    write_fact(wh, "batting_to_date", facts.batting_to_date(wh.read("batting_log"), wh.read("games")))
+    write_fact(wh, "pitching_to_date", facts.pitching_to_date(wh.read("pitching_log"), wh.read("games")))
+    return refresh.incremental_fact_refresh(wh, t.schedule_feed, t.boxscore_feed, t.profile_feed, day, day)

@@ -237,7 +237,7 @@ def unmatched_boxscores(box: DataFrame, context: DataFrame, reason: str = "no ac
     )
 
 
-def _lines(box: DataFrame, context: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
+def _lines(box: DataFrame, context: DataFrame, kind: str, keep_date: bool = False) -> tuple[DataFrame, DataFrame]:
     latest = latest_boxscores(box)
     if kind == "batting":
         raw = _with_context(_side_lines(latest, "home_batters", "away_batters"), context)
@@ -245,52 +245,56 @@ def _lines(box: DataFrame, context: DataFrame, kind: str) -> tuple[DataFrame, Da
     else:
         raw = _with_context(_side_lines(latest, "home_pitchers", "away_pitchers"), context)
         counts, schema = PITCHER_COUNTS, PITCHING_LOG
-    parsed = {name: count_text(F.col(f"line.{field}")) for name, field in counts.items()}
-    bad_counts = [
-        F.when(F.col(f"line.{field}").isNotNull() & parsed[name].isNull(), F.lit(f"{field} is not a count"))
-        for name, field in counts.items()
-    ]
-    extra: dict[str, Column] = {}
+    # Parse each field once; the refusal reason then reads the parsed and raw
+    # columns, so no parse expression is evaluated twice per line.
+    values: dict[str, Column] = {name: count_text(F.col(f"line.{field}")) for name, field in counts.items()}
+    raws: dict[str, Column] = {name: F.col(f"line.{field}") for name, field in counts.items()}
+    labels = dict(counts)
     if kind == "batting":
-        extra["position"] = F.col("line.position")
-        extra.update({name: rate_text(F.col(f"line.{field}")) for name, field in BATTER_RATES.items()})
+        values["position"] = F.col("line.position")
+        values.update({name: rate_text(F.col(f"line.{field}")) for name, field in BATTER_RATES.items()})
     else:
         ip_raw = F.col("line.ip")
-        extra["ip"] = F.when(ip_raw.rlike(r"^\s*$"), F.lit(0.0)).otherwise(decimal_text(ip_raw))
-        bad_counts.append(F.when(ip_raw.isNotNull() & extra["ip"].isNull(), F.lit("ip is not a number")))
-        extra["era"] = rate_text(F.col("line.era"))
-    reason = F.when(F.col("line.personId").isNull(), F.lit("missing personId")).otherwise(F.coalesce(*bad_counts))
-    typed = raw.select(
+        values["ip"] = F.when(ip_raw.rlike(r"^\s*$"), F.lit(0.0)).otherwise(decimal_text(ip_raw))
+        raws["ip"] = ip_raw
+        labels["ip"] = "ip"
+        values["era"] = rate_text(F.col("line.era"))
+    parsed = raw.select(
         F.col("line.personId").alias("player_id"),
         "game_date",
         "game_id",
         "team_id",
         "opposing_team_id",
         "is_home",
-        *[v.alias(k) for k, v in {**parsed, **extra}.items()],
-        reason.alias("_reason"),
+        *[v.alias(k) for k, v in values.items()],
+        *[r.alias(f"_raw_{k}") for k, r in raws.items()],
     )
+    unreadable = [
+        F.when(F.col(f"_raw_{k}").isNotNull() & F.col(k).isNull(), F.lit(f"{labels[k]} is unreadable")) for k in raws
+    ]
+    reason = F.when(F.col("player_id").isNull(), F.lit("missing personId")).otherwise(F.coalesce(*unreadable))
+    typed = parsed.withColumn("_reason", reason)
     accepted = typed.where(F.col("_reason").isNull()).select(
         [F.col(f.name).cast(f.dataType) for f in schema.fields]
     )
     refused = typed.where(F.col("_reason").isNotNull()).select(
-        *reject(kind, key_text("player_id", "game_id"), F.col("_reason"))
+        *(["game_date"] if keep_date else []), *reject(kind, key_text("player_id", "game_id"), F.col("_reason"))
     )
     return accepted, refused
 
 
-def load_batting_lines(box: DataFrame, context: DataFrame) -> tuple[DataFrame, DataFrame]:
+def load_batting_lines(box: DataFrame, context: DataFrame, keep_date: bool = False) -> tuple[DataFrame, DataFrame]:
     """Typed batting lines of each game's latest box score; refused lines.
 
     `context` gives each game's date and team ids (game_id, game_date,
     home_team_id, away_team_id); box scores of other games are not read.
     """
-    return _lines(box, context, "batting")
+    return _lines(box, context, "batting", keep_date)
 
 
-def load_pitching_lines(box: DataFrame, context: DataFrame) -> tuple[DataFrame, DataFrame]:
+def load_pitching_lines(box: DataFrame, context: DataFrame, keep_date: bool = False) -> tuple[DataFrame, DataFrame]:
     """Typed pitching lines of each game's latest box score; refused lines."""
-    return _lines(box, context, "pitching")
+    return _lines(box, context, "pitching", keep_date)
 
 
 LINE_BATCH = ["game_id", "is_home"]
@@ -301,7 +305,9 @@ def line_order() -> list[Column]:
     return [F.col("game_date"), F.col("game_id"), -F.col("is_home")]
 
 
-def append_new_lines(stored: DataFrame, lines: DataFrame, kind: str, order=None, batch=None) -> tuple[DataFrame, DataFrame]:
+def append_new_lines(
+    stored: DataFrame, lines: DataFrame, kind: str, order=None, batch=None, keep: tuple[str, ...] = ()
+) -> tuple[DataFrame, DataFrame]:
     """Lines of accepted game sides, and refusals for lines of dropped sides.
 
     A side is dropped whole when one of its (player_id, game_id) keys is
@@ -316,7 +322,7 @@ def append_new_lines(stored: DataFrame, lines: DataFrame, kind: str, order=None,
         order=order or line_order(),
         group="game_id",
     )
-    refused = dropped.select(*reject(kind, key_text("player_id", "game_id"), F.col("reason")))
+    refused = dropped.select(*keep, *reject(kind, key_text("player_id", "game_id"), F.col("reason")))
     return accepted, refused
 
 
@@ -354,13 +360,14 @@ def lookup_team_id(profiles: DataFrame, teams: DataFrame) -> DataFrame:
     )
 
 
-def map_profiles(profiles: DataFrame, teams: DataFrame) -> DataFrame:
-    """Profiles mapped to player rows, with the reason a row is refused (or NULL)."""
+def map_profile_rows(p: DataFrame, team_id: Column, keep: list[str] | None = None) -> DataFrame:
+    """Profile rows mapped to player columns given a resolved team id column.
+
+    Adds `_reason`, the reason a row is refused, or NULL.
+    """
     first = F.translate("first_name", "'", "")
     last = F.translate("last_name", "'", "")
     full = F.concat(first, F.lit(" "), last)
-    by_name = team_ids_by_name(teams).select(F.col("team_name").alias("current_team"), F.col("team_id").alias("_team"))
-    p = profiles.join(by_name, "current_team", "left")
     reason = (
         F.when(F.col("player_id").isNull(), "missing player id")
         .when(F.col("first_name").isNull() | F.col("last_name").isNull(), "name part is NULL")
@@ -373,12 +380,13 @@ def map_profiles(profiles: DataFrame, teams: DataFrame) -> DataFrame:
         .when(F.col("active").isNull(), "active flag is NULL")
     )
     return p.select(
+        *(keep or []),
         "player_id",
         "loaded_at",
         full.alias("player_name"),
         first.alias("player_name_first"),
         last.alias("player_name_last"),
-        F.coalesce("_team", F.lit(0).cast("bigint")).alias("current_team_id"),
+        team_id.alias("current_team_id"),
         "position",
         decode_hand("bat_side").alias("bat_hand"),
         decode_hand("pitch_hand").alias("throw_hand"),
@@ -387,6 +395,13 @@ def map_profiles(profiles: DataFrame, teams: DataFrame) -> DataFrame:
     )
 
 
+def map_profiles(profiles: DataFrame, teams: DataFrame) -> DataFrame:
+    """Profiles mapped to player rows against `teams`, with the refusal reason."""
+    by_name = team_ids_by_name(teams).select(F.col("team_name").alias("current_team"), F.col("team_id").alias("_team"))
+    p = profiles.join(by_name, "current_team", "left")
+    return map_profile_rows(p, F.coalesce("_team", F.lit(0).cast("bigint")))
+
+
 def players_from_profiles(profiles: DataFrame, teams: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Player rows from each player's latest-loaded profile; refused players."""
     from dugout.sources.feeds import latest_profiles
