@@ -203,7 +203,7 @@ def latest_boxscores(box: DataFrame) -> DataFrame:
 
 
 def _side_lines(box: DataFrame, home_list: str, away_list: str) -> DataFrame:
-    """One row per line after the header, for both sides, with is_home."""
+    """One row per line after the header, for both sides, with is_home and the fetch time."""
     sides = F.explode(
         F.array(
             F.struct(F.lit(1).alias("is_home"), F.col(home_list).alias("lines")),
@@ -211,8 +211,8 @@ def _side_lines(box: DataFrame, home_list: str, away_list: str) -> DataFrame:
         )
     )
     return (
-        box.select("game_id", sides.alias("s"))
-        .select("game_id", "s.is_home", F.posexplode("s.lines").alias("pos", "line"))
+        box.select("game_id", "loaded_at", sides.alias("s"))
+        .select("game_id", "loaded_at", "s.is_home", F.posexplode("s.lines").alias("pos", "line"))
         .where(F.col("pos") > 0)
     )
 
@@ -237,8 +237,10 @@ def unmatched_boxscores(box: DataFrame, context: DataFrame, reason: str = "no ac
     )
 
 
-def _lines(box: DataFrame, context: DataFrame, kind: str, keep_date: bool = False) -> tuple[DataFrame, DataFrame]:
-    latest = latest_boxscores(box)
+def _lines(
+    box: DataFrame, context: DataFrame, kind: str, keep_date: bool = False, every_fetch: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    latest = box if every_fetch else latest_boxscores(box)
     if kind == "batting":
         raw = _with_context(_side_lines(latest, "home_batters", "away_batters"), context)
         counts, schema = BATTER_COUNTS, BATTING_LOG
@@ -260,6 +262,7 @@ def _lines(box: DataFrame, context: DataFrame, kind: str, keep_date: bool = Fals
         labels["ip"] = "ip"
         values["era"] = rate_text(F.col("line.era"))
     parsed = raw.select(
+        *(["loaded_at"] if every_fetch else []),
         F.col("line.personId").alias("player_id"),
         "game_date",
         "game_id",
@@ -275,7 +278,7 @@ def _lines(box: DataFrame, context: DataFrame, kind: str, keep_date: bool = Fals
     reason = F.when(F.col("player_id").isNull(), F.lit("missing personId")).otherwise(F.coalesce(*unreadable))
     typed = parsed.withColumn("_reason", reason)
     accepted = typed.where(F.col("_reason").isNull()).select(
-        [F.col(f.name).cast(f.dataType) for f in schema.fields]
+        *(["loaded_at"] if every_fetch else []), *[F.col(f.name).cast(f.dataType) for f in schema.fields]
     )
     refused = typed.where(F.col("_reason").isNotNull()).select(
         *(["game_date"] if keep_date else []), *reject(kind, key_text("player_id", "game_id"), F.col("_reason"))
@@ -292,6 +295,11 @@ def load_batting_lines(box: DataFrame, context: DataFrame, keep_date: bool = Fal
     return _lines(box, context, "batting", keep_date)
 
 
+def lines_of_every_fetch(box: DataFrame, context: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
+    """Typed lines of every box-score fetch (not only the latest), with loaded_at."""
+    return _lines(box, context, kind, every_fetch=True)
+
+
 def load_pitching_lines(box: DataFrame, context: DataFrame, keep_date: bool = False) -> tuple[DataFrame, DataFrame]:
     """Typed pitching lines of each game's latest box score; refused lines."""
     return _lines(box, context, "pitching", keep_date)
