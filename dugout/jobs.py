@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dugout.operators.checks import assert_no_duplicates, assert_required
 from dugout.operators.facts_io import write_fact
-from dugout.plans import approx, facts, ingest, load, quality, refresh, reports
+from dugout.plans import approx, facts, ingest, load, quality, ratings, refresh, reports
 from dugout.schemas import KEYS, MAX_LENGTH, REQUIRED
 from dugout.sources import feeds
 from dugout.session import scratch_path
@@ -388,3 +388,13 @@ def incremental_fact_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_fact(wh, "batting_to_date", facts.batting_to_date(wh.read("batting_log"), wh.read("games")))
     write_fact(wh, "pitching_to_date", facts.pitching_to_date(wh.read("pitching_log"), wh.read("games")))
     return refresh.incremental_fact_refresh(wh, t.schedule_feed, t.boxscore_feed, t.profile_feed, day, day)
+
+
+# ---- ratings ----
+
+def team_elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.team_elo_ratings(TableSet(spark, tables_dir).games)
+
+
+def team_run_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.team_run_ratings(TableSet(spark, tables_dir).games)
