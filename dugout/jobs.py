@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dugout.operators.checks import assert_no_duplicates, assert_required
 from dugout.operators.facts_io import write_fact
-from dugout.plans import approx, facts, ingest, load, quality, ratings, refresh, reports
+from dugout.plans import approx, facts, ingest, load, models, quality, ratings, refresh, reports
 from dugout.schemas import KEYS, MAX_LENGTH, REQUIRED
 from dugout.sources import feeds
 from dugout.session import scratch_path
@@ -398,3 +398,19 @@ def team_elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def team_run_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.team_run_ratings(TableSet(spark, tables_dir).games)
+
+
+# ---- models ----
+
+def home_win_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.home_win_model(TableSet(spark, tables_dir).games)
+
+
+def next_game_hit_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return models.next_game_hit_model(t.batting_log, t.pitching_log, t.games)
+
+
+def strikeout_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return models.strikeout_projection(t.pitching_log, t.games)
