@@ -28,9 +28,9 @@ def _col(c: Column | str) -> Column:
 def integer_text(c: Column | str) -> Column:
     """Integer text with optional surrounding white space, else NULL."""
     c = _col(c)
-    # The cast itself ignores surrounding white space; the pattern keeps out
-    # decimals and exponents, which a cast would otherwise accept or round.
-    return F.when(c.rlike(_INT_RE), c.try_cast("int"))
+    # The integer cast ignores surrounding white space and refuses decimals,
+    # exponents and out-of-range values, which is exactly integer text.
+    return c.try_cast("int")
 
 
 def count_text(c: Column | str) -> Column:

@@ -20,7 +20,7 @@ from dugout.functions.parse import (
     integer_text,
     rate_text,
 )
-from dugout.operators.append import append_first_wins
+from dugout.operators.append import append_first_wins, decide_batches, split_decided
 from dugout.operators.upsert import latest_per_key, merge_actions, upsert
 from dugout.schemas import BATTING_LOG, GAMES, PITCHING_LOG, PLAYERS
 
@@ -238,8 +238,9 @@ def unmatched_boxscores(box: DataFrame, context: DataFrame, reason: str = "no ac
 
 
 def _lines(
-    box: DataFrame, context: DataFrame, kind: str, keep_date: bool = False, every_fetch: bool = False
-) -> tuple[DataFrame, DataFrame]:
+    box: DataFrame, context: DataFrame, kind: str, keep_date: bool = False, every_fetch: bool = False,
+    split: bool = True,
+):
     latest = box if every_fetch else latest_boxscores(box)
     if kind == "batting":
         raw = _with_context(_side_lines(latest, "home_batters", "away_batters"), context)
@@ -277,6 +278,21 @@ def _lines(
     ]
     reason = F.when(F.col("player_id").isNull(), F.lit("missing personId")).otherwise(F.coalesce(*unreadable))
     typed = parsed.withColumn("_reason", reason)
+    if not split:
+        return typed
+    return split_lines(typed, kind, keep_date, every_fetch)
+
+
+def typed_lines(
+    box: DataFrame, context: DataFrame, kind: str, every_fetch: bool = False
+) -> DataFrame:
+    """Parsed lines with `_reason` (NULL for a readable line), before splitting."""
+    return _lines(box, context, kind, every_fetch=every_fetch, split=False)
+
+
+def split_lines(typed: DataFrame, kind: str, keep_date: bool = False, every_fetch: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(accepted log rows, refusals) of parsed lines."""
+    schema = BATTING_LOG if kind == "batting" else PITCHING_LOG
     accepted = typed.where(F.col("_reason").isNull()).select(
         *(["loaded_at"] if every_fetch else []), *[F.col(f.name).cast(f.dataType) for f in schema.fields]
     )
@@ -318,11 +334,21 @@ def append_new_lines(
 ) -> tuple[DataFrame, DataFrame]:
     """Lines of accepted game sides, and refusals for lines of dropped sides.
 
+    See `decide_lines` for the rule.
+    """
+    accepted, dropped = split_decided(decide_lines(stored, lines, order, batch))
+    refused = dropped.select(*keep, *reject(kind, key_text("player_id", "game_id"), F.col("reason")))
+    return accepted, refused
+
+
+def decide_lines(stored: DataFrame, lines: DataFrame, order=None, batch=None) -> DataFrame:
+    """Lines with `_accepted` and `reason`: the first-wins decision per game side.
+
     A side is dropped whole when one of its (player_id, game_id) keys is
     stored, repeats inside it, or was taken by an earlier accepted side
     (game date, game id, home first).
     """
-    accepted, dropped = append_first_wins(
+    return decide_batches(
         stored.select("player_id", "game_id"),
         lines,
         keys=["player_id", "game_id"],
@@ -330,8 +356,6 @@ def append_new_lines(
         order=order or line_order(),
         group="game_id",
     )
-    refused = dropped.select(*keep, *reject(kind, key_text("player_id", "game_id"), F.col("reason")))
-    return accepted, refused
 
 
 def participants(box: DataFrame) -> DataFrame:
