@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import IntegerType, StructField, StructType
+
 from dugout.functions.parse import season_of
 from dugout.schemas import SEASON_PARTITIONED, TABLES
 
@@ -42,9 +44,13 @@ class Warehouse:
             if schema is None:
                 raise FileNotFoundError(self.path(name))
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.parquet(self.path(name))
         if schema is None:
-            return df
+            return self.spark.read.parquet(self.path(name))
+        stored = schema
+        if name in SEASON_PARTITIONED and "season" not in schema.fieldNames():
+            stored = StructType(schema.fields + [StructField("season", IntegerType(), True)])
+        # An explicit schema skips footer inference and reads an empty table.
+        df = self.spark.read.schema(stored).parquet(self.path(name))
         return df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
 
     def _prepare(self, name: str, df: DataFrame) -> DataFrame:
