@@ -58,8 +58,12 @@ class Warehouse:
         if schema is not None:
             df = df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
         if name in SEASON_PARTITIONED:
+            # Range partitioning on (season, player) spreads a season over many
+            # tasks (a season is a quarter of a log) while each task writes
+            # few season folders, with files sorted by player for row-group
+            # skipping on player filters.
             df = df.withColumn("season", season_of("game_date"))
-            df = df.repartition("season").sortWithinPartitions("player_id", "game_date")
+            df = df.repartitionByRange("season", "player_id").sortWithinPartitions("season", "player_id", "game_date")
         return df
 
     def overwrite(self, name: str, df: DataFrame, reads_itself: bool = True) -> None:
