@@ -69,6 +69,16 @@ def batting_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts.batting_as_of(t.batting_log, t.games, report_date(t))
 
 
+def pitching_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return facts.pitching_as_of(t.pitching_log, t.games, report_date(t))
+
+
+def team_pitching_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return facts.team_pitching_to_date(t.pitching_log, t.games)
+
+
 def team_batting_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
     return facts.team_batting_to_date(t.batting_log, t.games)

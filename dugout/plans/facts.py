@@ -131,6 +131,63 @@ def batting_as_of(log: DataFrame, games: DataFrame, day: dt.date | str) -> DataF
     return typed.select("*", *batting_rates("reference"))
 
 
+def pitching_as_of(log: DataFrame, games: DataFrame, day: dt.date | str) -> DataFrame:
+    """Each pitcher's season line as it stood on `day`: the pitching fact row of
+    the pitcher's latest date on or before `day` in that calendar year."""
+    day = dt.date.fromisoformat(str(day))
+    window = log.where(F.col("game_date").between(F.lit(dt.date(day.year, 1, 1)), F.lit(day)))
+    lines = counted_lines(window, games)
+    agg = lines.groupBy("player_id").agg(
+        F.max("game_date").alias("game_date"),
+        F.count(F.lit(1)).alias("games_played"),
+        F.sum(ip_exact(F.col("ip"))).cast("double").alias("ip"),
+        *[F.sum(m).alias(m) for m in PITCHING_TOTALS],
+    )
+    typed = agg.select(
+        "player_id",
+        F.lit(day.year).cast("int").alias("season"),
+        "game_date",
+        F.col("games_played").cast("int").alias("games_played"),
+        "ip",
+        *_ints(PITCHING_TOTALS),
+    )
+    return typed.select("*", *pitching_rates())
+
+
+def team_pitching_to_date(log: DataFrame, games: DataFrame) -> DataFrame:
+    """Season-to-date staff totals, ERA and WHIP per team on every date it pitched.
+
+    Innings are summed as stored numbers, as in the pitching fact. Lines are
+    pre-aggregated per team and date before the window.
+    """
+    lines = counted_lines(log, games)
+    keys = ["team_id", "season"]
+    measures = ["hits", "runs", "earned_runs", "bb", "k", "hr"]
+    daily = lines.groupBy(*keys, "game_date").agg(
+        F.sum(ip_exact(F.col("ip"))).alias("ip"), *[F.sum(m).alias(m) for m in measures]
+    )
+    first_dates = (
+        lines.groupBy(*keys, "game_id")
+        .agg(F.min("game_date").alias("game_date"))
+        .groupBy(*keys, "game_date")
+        .agg(F.count(F.lit(1)).alias("new_games"))
+    )
+    joined = daily.join(first_dates, [*keys, "game_date"], "left")
+    w = Window.partitionBy(*keys).orderBy("game_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    run = joined.select(
+        *keys,
+        "game_date",
+        F.sum(F.coalesce("new_games", F.lit(0))).over(w).cast("int").alias("games"),
+        F.sum("ip").over(w).cast("double").alias("ip"),
+        *[F.sum(m).over(w).cast("int").alias(m) for m in measures],
+    )
+    return run.select(
+        "*",
+        safe_ratio(F.col("earned_runs") * 9, F.col("ip")).alias("era"),
+        safe_ratio(F.col("bb") + F.col("hits"), F.col("ip")).alias("whip"),
+    )
+
+
 def team_batting_to_date(log: DataFrame, games: DataFrame) -> DataFrame:
     """Season-to-date team batting totals on every date the team played.
 
@@ -323,3 +380,46 @@ JOIN LATERAL (
   FROM lines l WHERE l.team_id = d.team_id AND l.season = d.season AND l.game_date <= d.game_date
 ) s ON true
 """
+
+PITCHING_AS_OF_SQL = f"""
+WITH x AS (SELECT max(game_date) AS d FROM games),
+lines AS (
+  SELECT p.* FROM pitching_log p, x
+  WHERE p.game_id IN (SELECT game_id FROM games)
+    AND p.game_date <= x.d AND year(p.game_date) = year(x.d)
+),
+t AS (
+  SELECT player_id, CAST(year(max(game_date)) AS INTEGER) AS season, max(game_date) AS game_date,
+    CAST(count(*) AS INTEGER) AS games_played,
+    CAST(sum(CAST(ip AS DECIMAL(12,1))) AS DOUBLE) AS ip,
+    {", ".join(f"CAST(sum({m}) AS INTEGER) AS {m}" for m in PITCHING_TOTALS)}
+  FROM lines GROUP BY player_id
+)
+SELECT *,
+  earned_runs * 9.0 / NULLIF(ip, 0) AS era,
+  CAST(bb + hits AS DOUBLE) / NULLIF(ip, 0) AS whip,
+  CAST(bb AS DOUBLE) / NULLIF(ip, 0) AS bb_percent,
+  CAST(k AS DOUBLE) / NULLIF(ip, 0) AS k_percent
+FROM t
+"""
+
+TEAM_PITCHING_TO_DATE_SQL = """
+WITH lines AS (
+  SELECT p.*, CAST(year(p.game_date) AS INTEGER) AS season
+  FROM pitching_log p WHERE p.game_id IN (SELECT game_id FROM games)
+),
+team_dates AS (SELECT DISTINCT team_id, season, game_date FROM lines),
+s AS (
+  SELECT d.team_id, d.season, d.game_date,
+    CAST(count(DISTINCT l.game_id) AS INTEGER) AS games,
+    CAST(sum(CAST(l.ip AS DECIMAL(12,1))) AS DOUBLE) AS ip,
+    CAST(sum(l.hits) AS INTEGER) AS hits, CAST(sum(l.runs) AS INTEGER) AS runs,
+    CAST(sum(l.earned_runs) AS INTEGER) AS earned_runs, CAST(sum(l.bb) AS INTEGER) AS bb,
+    CAST(sum(l.k) AS INTEGER) AS k, CAST(sum(l.hr) AS INTEGER) AS hr
+  FROM team_dates d JOIN lines l
+    ON l.team_id = d.team_id AND l.season = d.season AND l.game_date <= d.game_date
+  GROUP BY d.team_id, d.season, d.game_date
+)
+SELECT *, earned_runs * 9.0 / NULLIF(ip, 0) AS era, CAST(bb + hits AS DOUBLE) / NULLIF(ip, 0) AS whip
+FROM s
+"""

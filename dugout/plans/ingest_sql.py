@@ -248,3 +248,36 @@ WHERE player_name_first IS NOT NULL AND player_name_last IS NOT NULL
   AND length(player_name_first) <= 50 AND length(player_name_last) <= 50 AND length(player_name) <= 100
   AND (position IS NULL OR length(position) <= 5)
   AND bat_hand IS NOT NULL AND throw_hand IS NOT NULL AND is_active IS NOT NULL"""
+
+# Players kept current from a stream of profiles: the latest accepted profile
+# of each player (a later refused profile leaves the earlier row in place).
+STREAM_PROFILES_TO_PLAYERS_SQL = """
+WITH by_name AS (SELECT team_name, min(team_id) AS team_id FROM teams GROUP BY team_name),
+mapped AS (
+  SELECT p.player_id, p.loaded_at,
+    replace(first_name, chr(39), '') || ' ' || replace(last_name, chr(39), '') AS player_name,
+    replace(first_name, chr(39), '') AS player_name_first,
+    replace(last_name, chr(39), '') AS player_name_last,
+    coalesce(b.team_id, 0) AS current_team_id,
+    position,
+    CASE bat_side WHEN 'Right' THEN 'R' WHEN 'Left' THEN 'L' WHEN 'Switch' THEN 'S' END AS bat_hand,
+    CASE pitch_hand WHEN 'Right' THEN 'R' WHEN 'Left' THEN 'L' WHEN 'Switch' THEN 'S' END AS throw_hand,
+    CAST(active AS INTEGER) AS is_active
+  FROM profile_feed p LEFT JOIN by_name b ON p.current_team = b.team_name
+),
+ok AS (
+  SELECT * FROM mapped
+  WHERE player_id IS NOT NULL AND player_name_first IS NOT NULL AND player_name_last IS NOT NULL
+    AND length(player_name_first) <= 50 AND length(player_name_last) <= 50 AND length(player_name) <= 100
+    AND (position IS NULL OR length(position) <= 5)
+    AND bat_hand IS NOT NULL AND throw_hand IS NOT NULL AND is_active IS NOT NULL
+)
+SELECT player_id, player_name, player_name_first, player_name_last, current_team_id, position,
+  bat_hand, throw_hand, is_active
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY loaded_at DESC NULLS LAST,
+    player_name DESC NULLS LAST, player_name_first DESC NULLS LAST, player_name_last DESC NULLS LAST,
+    current_team_id DESC NULLS LAST, position DESC NULLS LAST, bat_hand DESC NULLS LAST,
+    throw_hand DESC NULLS LAST, is_active DESC NULLS LAST) AS rn
+  FROM ok
+) WHERE rn = 1"""

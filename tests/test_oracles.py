@@ -17,6 +17,8 @@ CASES = {
     "season_pitching_totals": facts.SEASON_PITCHING_TOTALS_SQL,
     "batting_as_of": facts.BATTING_AS_OF_SQL,
     "team_batting_to_date": facts.TEAM_BATTING_TO_DATE_SQL,
+    "pitching_as_of": facts.PITCHING_AS_OF_SQL,
+    "team_pitching_to_date": facts.TEAM_PITCHING_TO_DATE_SQL,
     "scan_schedule": ingest_sql.SCAN_SCHEDULE_SQL,
     "scan_schedule_range": ingest_sql.SCAN_SCHEDULE_RANGE_SQL,
     "scan_boxscores": ingest_sql.SCAN_BOXSCORES_SQL,
