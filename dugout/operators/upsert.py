@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 
 def _c(o):
@@ -12,9 +11,18 @@ def _c(o):
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str | Column]) -> DataFrame:
-    """Keep the row with the greatest `order` (compared left to right) per key."""
-    w = Window.partitionBy(*keys).orderBy(*[_c(o).desc_nulls_last() for o in order])
-    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    """Keep the row with the greatest `order` (compared left to right) per key.
+
+    Written as an aggregation (`max_by` over a struct of the row), not a
+    ranking window: the partial aggregate runs before the shuffle, so a key
+    holding a large share of the rows (a busy team's listings) sends one row
+    per task instead of all its rows to one sort. NULL order values rank
+    lowest.
+    """
+    cols = [c for c in df.columns if c not in keys]
+    ordering = F.struct(*[_c(o).alias(f"_o{i}") for i, o in enumerate(order)])
+    best = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), ordering).alias("_row"))
+    return best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols]).select(df.columns)
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: list[str], order_by: list[str | Column] | None = None) -> DataFrame:

@@ -55,15 +55,9 @@ def scan_boxscores(box: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
-    """The last row per key under `order` (columns or Column expressions, ascending)."""
-    from pyspark.sql.window import Window
-
-    w = Window.partitionBy(*keys).orderBy(*[(F.col(o) if isinstance(o, str) else o).desc_nulls_last() for o in order])
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
 def latest_profiles(profiles: DataFrame) -> DataFrame:
     """The latest-loaded fetch of each player's profile, values untouched."""
+    from dugout.operators.upsert import latest_per_key
+
     tie_break = [F.col(c) for c in profiles.columns if c not in ("player_id", "loaded_at")]
     return latest_per_key(profiles, ["player_id"], ["loaded_at", *tie_break])
