@@ -153,6 +153,7 @@ def route_rejects(
 ) -> DataFrame:
     """Every landed record a load of the whole feeds refuses, one row per entity key."""
     games, game_rej = ingest.load_games(schedule)
+    games = games.checkpoint()
     _, _, team_rej = ingest.upsert_teams(teams, schedule, as_of)
     _, _, venue_rej = ingest.upsert_venues(venues, schedule)
     listed = schedule.select("game_id").distinct()
@@ -168,13 +169,17 @@ def route_rejects(
     no_box = listed.join(box_ids, "game_id", "left_anti").select(
         *ingest.reject("schedule", F.col("game_id"), "no box score")
     )
-    bat, bat_rej = ingest.load_batting_lines(box, games)
-    pit, pit_rej = ingest.load_pitching_lines(box, games)
-    _, bat_drop = ingest.append_new_lines(batting, bat, "batting")
-    _, pit_drop = ingest.append_new_lines(pitching, pit, "pitching")
+    refusals = []
+    for kind, stored in (("batting", batting), ("pitching", pitching)):
+        # Each step is materialised once and read for both its outcomes.
+        typed = ingest.typed_lines(box, games, kind).checkpoint()
+        lines, refused = ingest.split_lines(typed, kind)
+        decided = ingest.decide_lines(stored, lines).checkpoint()
+        dropped = decided.where(~F.col("_accepted"))
+        refusals += [refused, dropped.select(*ingest.reject(kind, ingest.key_text("player_id", "game_id"), F.col("reason")))]
     _, player_rej = ingest.players_from_profiles(profiles, teams)
     everything = _union(
-        [game_rej, team_rej, venue_rej, no_listing, no_accepted, no_box, bat_rej, pit_rej, bat_drop, pit_drop, player_rej]
+        [game_rej, team_rej, venue_rej, no_listing, no_accepted, no_box, *refusals, player_rej]
     )
     return everything.groupBy("entity", "entity_key").agg(F.min("reason").alias("reason"))
 

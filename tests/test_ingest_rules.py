@@ -191,3 +191,24 @@ def test_reset_tables_is_repeatable(spark, tmp_path):
         expected = 3 if name == "game_types" else 0
         assert wh.read(name).count() == expected, name
     assert sorted(r.game_type_id for r in wh.read("game_types").collect()) == [1, 2, 4]
+
+
+def test_route_rejects_lists_each_refusal_once(spark):
+    from dugout.plans import quality
+
+    sched, box, prof = frames(
+        spark,
+        [listing(1, DAY), listing(1, DAY), listing(2, DAY, game_type="E"), listing(3, DAY),
+         listing(4, DAY, home=(9, None))],
+        [boxscore(1, home_bat=[batter(11), batter(12, ab="x")]), boxscore(2, home_bat=[batter(13)]),
+         boxscore(4), boxscore(5)],
+        [profile(11, bat="Unknown"), profile(12)],
+    )
+    t = stored(spark)
+    out = {(r.entity, r.entity_key): r.reason for r in quality.route_rejects(
+        sched, box, prof, t["teams"], t["venues"], t["batting_log"], t["pitching_log"], D).collect()}
+    assert set(out) == {
+        ("game", "2"), ("boxscore", "2"), ("schedule", "3"), ("boxscore", "5"), ("team", "9"),
+        ("batting", "12:1"), ("player", "11"),
+    }
+    assert out[("boxscore", "5")] == "no schedule listing"
