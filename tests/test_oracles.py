@@ -6,7 +6,7 @@ import pytest
 
 from conftest import assert_same_rows, data_root, duck_rows
 from dugout import jobs
-from dugout.plans import facts, ingest_sql, quality, reports
+from dugout.plans import facts, ingest_sql, load_sql, quality, reports
 
 CASES = {
     "batting_to_date": facts.BATTING_TO_DATE_SQL,
@@ -57,6 +57,7 @@ CASES = {
     "repeat_fetches": quality.REPEAT_FETCHES_SQL,
     "team_name_changes": quality.TEAM_NAME_CHANGES_SQL,
     "late_corrections": quality.LATE_CORRECTIONS_SQL,
+    "daily_load": load_sql.DAILY_LOAD_SQL,
 }
 
 # The odd table set (nulls, repeats, shared keys) runs the jobs whose rules
@@ -65,7 +66,7 @@ ODD = [
     "load_games", "upsert_games", "upsert_teams", "upsert_venues", "load_batting_lines",
     "load_pitching_lines", "append_new_batting", "append_new_pitching", "upsert_players",
     "lookup_team_id", "participants", "check_required", "check_unique", "late_corrections",
-    "team_name_changes", "repeat_fetches", "batting_to_date", "pitching_to_date",
+    "team_name_changes", "repeat_fetches", "batting_to_date", "pitching_to_date", "daily_load",
 ]
 
 
