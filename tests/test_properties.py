@@ -223,3 +223,23 @@ def test_models_score_held_out_season(spark):
     k = models.strikeout_projection(t.pitching_log, t.games).where("split = 'test'").toPandas()
     assert (k.projected_k >= 0).all()
     assert np.mean(np.abs(k.projected_k - k.actual_k)) <= np.mean(np.abs(k.actual_k - k.actual_k.mean())) * 1.1
+
+
+def test_incremental_refresh_leaves_facts_equal_to_a_rebuild(spark, tmp_path):
+    t = TableSet(spark, SMALL())
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.import_tables(SMALL())
+    write_fact(wh, "batting_to_date", facts.batting_to_date(wh.read("batting_log"), wh.read("games")))
+    write_fact(wh, "pitching_to_date", facts.pitching_to_date(wh.read("pitching_log"), wh.read("games")))
+    day = dt.date.fromisoformat(jobs.busiest_listing_date(t))
+    from dugout.plans import refresh
+
+    out = refresh.incremental_fact_refresh(wh, t.schedule_feed, t.boxscore_feed, t.profile_feed, day, day)
+    assert out.count() > 0
+    _same(wh.read("batting_to_date"), facts.batting_to_date(wh.read("batting_log"), wh.read("games")))
+    _same(wh.read("pitching_to_date"), facts.pitching_to_date(wh.read("pitching_log"), wh.read("games")))
+    counts = {(r.fact, r.player_id, r.season): r.fact_rows for r in out.collect()}
+    fact = wh.read("batting_to_date").groupBy("player_id", "season").count().collect()
+    for r in fact:
+        if ("batting", r.player_id, r.season) in counts:
+            assert counts[("batting", r.player_id, r.season)] == r["count"]
