@@ -42,12 +42,6 @@ def count_text(c: Column | str) -> Column:
     return F.when(c.rlike(r"^\s*$"), F.lit(0)).otherwise(integer_text(c))
 
 
-def count_unreadable(c: Column | str) -> Column:
-    """True when a present count field cannot be read."""
-    c = _col(c)
-    return c.isNotNull() & count_text(c).isNull()
-
-
 def decimal_text(c: Column | str) -> Column:
     """Decimal text such as '5.2' or '.250' as a double, else NULL."""
     c = _col(c)

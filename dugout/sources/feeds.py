@@ -23,10 +23,6 @@ def read_feed(spark: SparkSession, path: str, feed: str, fmt: str = "parquet") -
     return df.select([F.col(f.name) for f in schema.fields])
 
 
-def feed_path(tables_dir: str, feed: str) -> str:
-    return f"{tables_dir.rstrip('/')}/{feed}.parquet"
-
-
 def scan_schedule(schedule: DataFrame, day: dt.date | str) -> DataFrame:
     """Listings whose game_date text is exactly `day` (yyyy-MM-dd), repeats kept."""
     text = day.isoformat() if isinstance(day, dt.date) else str(day)
