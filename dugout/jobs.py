@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dugout.operators.append import split_decided
 from dugout.operators.checks import assert_no_duplicates, assert_required
 from dugout.operators.facts_io import write_fact
 from dugout.plans import approx, facts, ingest, load, models, quality, ratings, refresh, reports
@@ -133,8 +134,14 @@ def lookup_team_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.lookup_team_id(t.profile_feed, t.teams)
 
 
+def _report_refusals(wh: Warehouse, refused: DataFrame) -> None:
+    """Write a job's refusals (entity, entity_key, reason) to the rejects table."""
+    wh.write_other("rejects", refused.select("entity", "entity_key", "reason").distinct(), mode="append")
+
+
 def load_games(spark: SparkSession, tables_dir: str) -> DataFrame:
-    games, _ = ingest.load_games(TableSet(spark, tables_dir).schedule_feed)
+    games, refused = ingest.load_games(TableSet(spark, tables_dir).schedule_feed)
+    _report_refusals(new_warehouse(spark), refused)
     return games
 
 
@@ -154,14 +161,18 @@ def upsert_games(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
-    table, _, _ = ingest.upsert_teams(t.teams, t.schedule_feed, feed_load_date(t))
-    return _checked_write(new_warehouse(spark), "teams", table)
+    table, _, refused = ingest.upsert_teams(t.teams, t.schedule_feed, feed_load_date(t))
+    wh = new_warehouse(spark)
+    _report_refusals(wh, refused)
+    return _checked_write(wh, "teams", table)
 
 
 def upsert_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
-    table, _, _ = ingest.upsert_venues(t.venues, t.schedule_feed)
-    return _checked_write(new_warehouse(spark), "venues", table)
+    table, _, refused = ingest.upsert_venues(t.venues, t.schedule_feed)
+    wh = new_warehouse(spark)
+    _report_refusals(wh, refused)
+    return _checked_write(wh, "venues", table)
 
 
 def _line_context(t: TableSet) -> DataFrame:
@@ -171,26 +182,29 @@ def _line_context(t: TableSet) -> DataFrame:
 
 def load_batting_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
-    lines, _ = ingest.load_batting_lines(t.boxscore_feed, _line_context(t))
+    typed = ingest.typed_lines(t.boxscore_feed, _line_context(t), "batting").checkpoint()
+    lines, refused = ingest.split_lines(typed, "batting")
+    _report_refusals(new_warehouse(spark), refused)
     return lines
 
 
 def load_pitching_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
-    lines, _ = ingest.load_pitching_lines(t.boxscore_feed, _line_context(t))
+    typed = ingest.typed_lines(t.boxscore_feed, _line_context(t), "pitching").checkpoint()
+    lines, refused = ingest.split_lines(typed, "pitching")
+    _report_refusals(new_warehouse(spark), refused)
     return lines
 
 
 def _append_job(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
     name = f"{kind}_log"
-    loader = ingest.load_batting_lines if kind == "batting" else ingest.load_pitching_lines
-    lines, _ = loader(t.boxscore_feed, _line_context(t))
-    stored = getattr(t, name)
-    accepted, _ = ingest.append_new_lines(stored, lines, kind)
-    accepted = accepted.checkpoint()
+    lines, _ = ingest.split_lines(ingest.typed_lines(t.boxscore_feed, _line_context(t), kind), kind)
+    decided = ingest.decide_lines(getattr(t, name), lines).checkpoint()
+    accepted, dropped = split_decided(decided)
     assert_no_duplicates(accepted, KEYS[name], name)
     wh = new_warehouse(spark)
+    _report_refusals(wh, dropped.select(*ingest.reject(kind, ingest.key_text("player_id", "game_id"), F.col("reason"))))
     wh.append(name, accepted)
     return wh.read(name)
 
@@ -206,7 +220,8 @@ def append_new_pitching(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
     wh = new_warehouse(spark)
-    table, _, _ = ingest.upsert_players(wh.read("players"), t.profile_feed, t.teams)
+    table, _, refused = ingest.upsert_players(wh.read("players"), t.profile_feed, t.teams)
+    _report_refusals(wh, refused)
     return _checked_write(wh, "players", table)
 
 
