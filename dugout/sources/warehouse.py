@@ -17,6 +17,13 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from dugout.functions.parse import season_of
 from dugout.schemas import SEASON_PARTITIONED, TABLES
 
+# Sort order of files inside a season folder. Logs are sorted by game, so
+# the append's clash check (an IN filter on game ids) skips row groups;
+# facts by player, for player-scoped reads.
+LOGS = ("batting_log", "pitching_log")
+LOG_ORDER = ("game_id", "player_id")
+FACT_ORDER = ("player_id", "game_date")
+
 # Game types seeded into the game_types table: id and name.
 GAME_TYPE_ROWS = [(1, "Regular Season"), (2, "Postseason"), (4, "Spring Training")]
 
@@ -63,7 +70,8 @@ class Warehouse:
             # few season folders, with files sorted by player for row-group
             # skipping on player filters.
             df = df.withColumn("season", season_of("game_date"))
-            df = df.repartitionByRange("season", "player_id").sortWithinPartitions("season", "player_id", "game_date")
+            order = LOG_ORDER if name in LOGS else FACT_ORDER
+            df = df.repartitionByRange("season", order[0]).sortWithinPartitions("season", *order)
         return df
 
     def overwrite(self, name: str, df: DataFrame, reads_itself: bool = True) -> None:
