@@ -199,7 +199,8 @@ def load_pitching_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _append_job(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
     name = f"{kind}_log"
-    lines, _ = ingest.split_lines(ingest.typed_lines(t.boxscore_feed, _line_context(t), kind), kind)
+    typed = ingest.typed_lines(t.boxscore_feed, _line_context(t), kind).checkpoint()
+    lines, _ = ingest.split_lines(typed, kind)
     decided = ingest.decide_lines(getattr(t, name), lines).checkpoint()
     accepted, dropped = split_decided(decided)
     assert_no_duplicates(accepted, KEYS[name], name)
