@@ -1,6 +1,6 @@
 """Baseball rate expressions over running or season totals.
 
-Two formula sets exist. `reference` is the warehouse's own definition
+Two formula sets exist. `warehouse` is the warehouse's own definition
 (every batting rate over AB + BB, innings summed as stored numbers);
 `standard` is the usual one (AVG over AB, innings read as whole innings plus
 outs). A rate is NULL when its denominator is zero or NULL.
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BATTING_FORMULAS = ("reference", "standard")
+BATTING_FORMULAS = ("warehouse", "standard")
 
 
 def safe_ratio(num: Column, den: Column) -> Column:
@@ -24,11 +24,11 @@ def total_bases(hits: Column, doubles: Column, triples: Column, hr: Column) -> C
     return hits + doubles + 2 * triples + 3 * hr
 
 
-def batting_rates(formula: str = "reference") -> list[Column]:
+def batting_rates(formula: str = "warehouse") -> list[Column]:
     """avg, obp, slg and ops from columns ab, hits, doubles, triples, hr, bb."""
     ab, bb, hits = F.col("ab"), F.col("bb"), F.col("hits")
     tb = total_bases(hits, F.col("doubles"), F.col("triples"), F.col("hr"))
-    if formula == "reference":
+    if formula == "warehouse":
         pa = ab + bb
         avg = safe_ratio(hits, pa)
         obp = safe_ratio(hits, pa)

@@ -40,7 +40,7 @@ def _ints(names: list[str]) -> list[Column]:
 
 
 def batting_to_date(
-    log: DataFrame, games: DataFrame, formula: str = "reference", scope: DataFrame | None = None
+    log: DataFrame, games: DataFrame, formula: str = "warehouse", scope: DataFrame | None = None
 ) -> DataFrame:
     """The batting fact: running season totals and rates per player and date."""
     lines = counted_lines(log, games, scope)
@@ -56,23 +56,23 @@ def batting_to_date(
 
 
 def pitching_to_date(
-    log: DataFrame, games: DataFrame, formula: str = "reference", scope: DataFrame | None = None
+    log: DataFrame, games: DataFrame, formula: str = "warehouse", scope: DataFrame | None = None
 ) -> DataFrame:
     """The pitching fact: running season totals and rates per pitcher and date.
 
-    `reference` sums innings as the stored numbers (5.2 + 1.2 = 6.4), exactly,
+    `warehouse` sums innings as the stored numbers (5.2 + 1.2 = 6.4), exactly,
     in one-decimal arithmetic; `standard` sums outs and divides by three.
     """
     lines = counted_lines(log, games, scope)
     measures = {m: F.col(m) for m in PITCHING_TOTALS}
-    if formula == "reference":
+    if formula == "warehouse":
         measures["ip"] = ip_exact(F.col("ip"))
     elif formula == "standard":
         measures["outs"] = outs_from_ip(F.col("ip"))
     else:
         raise ValueError(f"unknown formula {formula!r}")
     totals = running_totals(lines, ["player_id", "season"], "game_date", measures, count_as="games_played")
-    ip = F.col("ip").cast("double") if formula == "reference" else F.col("outs") / F.lit(3.0)
+    ip = F.col("ip").cast("double") if formula == "warehouse" else F.col("outs") / F.lit(3.0)
     typed = totals.select(
         "player_id",
         "season",
@@ -91,7 +91,7 @@ def season_batting_totals(log: DataFrame, games: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("games_played"), *[F.sum(m).alias(m) for m in BATTING_TOTALS]
     )
     typed = agg.select("player_id", "season", *_ints(["games_played", *BATTING_TOTALS]))
-    return typed.select("*", *batting_rates("reference"))
+    return typed.select("*", *batting_rates("warehouse"))
 
 
 def season_pitching_totals(log: DataFrame, games: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def batting_as_of(log: DataFrame, games: DataFrame, day: dt.date | str) -> DataF
         "game_date",
         *_ints(["games_played", *BATTING_TOTALS]),
     )
-    return typed.select("*", *batting_rates("reference"))
+    return typed.select("*", *batting_rates("warehouse"))
 
 
 def pitching_as_of(log: DataFrame, games: DataFrame, day: dt.date | str) -> DataFrame:
@@ -226,7 +226,7 @@ _BAT_CASTS = ", ".join(f"CAST({m} AS INTEGER) AS {m}" for m in BATTING_TOTALS)
 
 
 def _batting_sql(formula: str) -> str:
-    if formula == "reference":
+    if formula == "warehouse":
         rates = """CAST(hits AS DOUBLE) / NULLIF(ab + bb, 0) AS avg,
   CAST(hits AS DOUBLE) / NULLIF(ab + bb, 0) AS obp,
   CAST(hits + doubles + 2 * triples + 3 * hr AS DOUBLE) / NULLIF(ab + bb, 0) AS slg,
@@ -256,7 +256,7 @@ FROM running
 """
 
 
-BATTING_TO_DATE_SQL = _batting_sql("reference")
+BATTING_TO_DATE_SQL = _batting_sql("warehouse")
 BATTING_TO_DATE_STANDARD_SQL = _batting_sql("standard")
 
 _PIT_RUNNING = ",\n    ".join(f"sum({m}) OVER w AS {m}" for m in PITCHING_TOTALS)
@@ -264,7 +264,7 @@ _PIT_CASTS = ", ".join(f"CAST({m} AS INTEGER) AS {m}" for m in PITCHING_TOTALS)
 
 
 def _pitching_sql(formula: str) -> str:
-    if formula == "reference":
+    if formula == "warehouse":
         ip_line = "CAST(ip AS DECIMAL(12,1))"
         ip_out = "CAST(ip_sum AS DOUBLE)"
     else:
@@ -297,7 +297,7 @@ FROM typed
 """
 
 
-PITCHING_TO_DATE_SQL = _pitching_sql("reference")
+PITCHING_TO_DATE_SQL = _pitching_sql("warehouse")
 PITCHING_TO_DATE_STANDARD_SQL = _pitching_sql("standard")
 
 SEASON_BATTING_TOTALS_SQL = f"""

@@ -29,7 +29,7 @@ PIT = {  # game_id: ip, hits, runs, earned_runs, bb, k, hr, pitches, strikes
 }
 
 EXPECTED_BATTING = {
-    "reference": [
+    "warehouse": [
         (D(2025, 3, 20), 1, 0, 1, 0, 0, 0, 0, 0, 1, 0, 0, None, None, None, None),
         (D(2025, 4, 1), 2, 4, 2, 2, 1, 0, 0, 1, 1, 1, 1, 0.4, 0.4, 0.6, 1.0),
         (D(2025, 4, 2), 4, 10, 3, 4, 1, 1, 1, 3, 1, 2, 3, 0.333333, 0.333333, 0.833333, 1.166667),
@@ -43,7 +43,7 @@ EXPECTED_BATTING = {
     ],
 }
 EXPECTED_PITCHING = {
-    "reference": [
+    "warehouse": [
         (D(2025, 3, 20), 1, 0.0, 1, 1, 1, 1, 0, 0, 9, 4, None, None, None, None),
         (D(2025, 4, 1), 2, 5.2, 5, 4, 3, 2, 6, 1, 97, 61, 5.192308, 1.346154, 0.384615, 1.153846),
         (D(2025, 4, 2), 4, 6.6, 6, 4, 3, 3, 10, 1, 128, 81, 4.090909, 1.363636, 0.454545, 1.515152),
@@ -84,7 +84,7 @@ def _approx(got, exp):
             assert a == pytest.approx(b, abs=5e-7), (got, exp)
 
 
-@pytest.mark.parametrize("formula", ["reference", "standard"])
+@pytest.mark.parametrize("formula", ["warehouse", "standard"])
 def test_batting_golden(spark, formula):
     fact = facts.batting_to_date(batting_df(spark), games_df(spark), formula=formula).orderBy("game_date")
     rows = [tuple(r)[2:] for r in fact.collect()]
@@ -94,7 +94,7 @@ def test_batting_golden(spark, formula):
     assert len(rows) == len(EXPECTED_BATTING[formula])
 
 
-@pytest.mark.parametrize("formula", ["reference", "standard"])
+@pytest.mark.parametrize("formula", ["warehouse", "standard"])
 def test_pitching_golden(spark, formula):
     fact = facts.pitching_to_date(pitching_df(spark), games_df(spark), formula=formula).orderBy("game_date")
     rows = [tuple(r)[2:] for r in fact.collect()]
@@ -103,7 +103,7 @@ def test_pitching_golden(spark, formula):
         _approx(got, exp)
 
 
-def test_reference_innings_sum_exactly(spark):
+def test_warehouse_innings_sum_exactly(spark):
     fact = facts.pitching_to_date(pitching_df(spark), games_df(spark)).where("game_date = '2025-04-02'")
     assert fact.first().ip == 6.6
 
