@@ -1,5 +1,7 @@
 """Physical plan checks: native expressions only, one exchange per window, pruning reaches the scan."""
 
+import contextlib
+import io
 import os
 
 from pyspark.sql import functions as F
@@ -66,3 +68,23 @@ def test_leaders_limit_rows_before_the_season_shuffle(spark):
     t = TableSet(spark, small())
     text = plan_text(reports.batting_leaders(t.batting_log, t.games, min_ab=10))
     assert "WindowGroupLimit" in text
+
+
+def test_append_pushes_the_batch_games_to_the_log_scan(spark, tmp_path):
+    from dugout.plans import ingest
+
+    t = TableSet(spark, small())
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.overwrite("batting_log", t.batting_log, reads_itself=False)
+    day = t.schedule_feed.groupBy("game_date").count().orderBy(F.desc("count"), "game_date").first().game_date
+    games, _ = ingest.load_games(t.schedule_feed.where(F.col("game_date") == day))
+    lines, _ = ingest.load_batting_lines(t.boxscore_feed, games)
+    decided = ingest.decide_lines(wh.read("batting_log"), lines.checkpoint())
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        decided.explain("formatted")
+    scans = [
+        line for line in buf.getvalue().splitlines()
+        if "PushedFilters" in line and ("In(game_id" in line or "EqualTo(game_id" in line)
+    ]
+    assert scans
