@@ -212,3 +212,19 @@ def test_route_rejects_lists_each_refusal_once(spark):
         ("batting", "12:1"), ("player", "11"),
     }
     assert out[("boxscore", "5")] == "no schedule listing"
+
+
+def test_checks_report_repeated_keys_and_broken_rules(spark):
+    from dugout.plans import quality
+
+    t = stored(
+        spark,
+        games=[(1, 1, 2, 3, 2, 1, dt.date(2025, 7, 3), 9, 100), (1, 1, 2, 3, 2, 1, dt.date(2025, 7, 3), 9, 100)],
+        teams=[(1, "T" * 51, None), (2, "Club Two", None)],
+        venues=[(None, "Nowhere Yard")],
+    )
+    tables = {name: t[name] for name in quality.CHECKED_TABLES}
+    dupes = {(r.table_name, r.key_value): r.occurrences for r in quality.check_unique(tables).collect()}
+    assert dupes == {("games", "1"): 2}
+    broken = {(r.table_name, r.row_key, r.column_name, r.rule) for r in quality.check_required(tables).collect()}
+    assert broken == {("teams", "1", "team_name", "length"), ("venues", "NULL", "venue_id", "required")}
