@@ -24,7 +24,7 @@ WORDS = f"[^{_SPACES}]+"
 """For tokenizers that drop white space and never join words."""
 SPACED_WORDS = f" ?[^{_SPACES}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]"
 """For byte-level tokenizers, which keep one space with the word after it."""
-KNOWN_PIECES = 1 << 20
+KNOWN_PIECES = 3 << 19
 """A worker forgets its pieces when it knows more than this, which bounds its memory."""
 
 

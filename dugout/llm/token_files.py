@@ -184,8 +184,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_corpus(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
     """(doc_id, start, n_tokens, ids): start counts the ids of all documents before it.
 
-    files is the table that write_token_files returned, one row per file.
+    files is the table that write_token_files returned. It has one short row per
+    task and per FILE_TOKENS tokens, so it is broadcast; the ids stay in place.
     """
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     starts = files.select("file", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("before"))
-    return read_token_files(spark, folder).join(starts, "file").select("doc_id", (F.col("before") + F.col("file_start")).alias("start"), "n_tokens", "ids")
+    return read_token_files(spark, folder).join(F.broadcast(starts), "file").select("doc_id", (F.col("before") + F.col("file_start")).alias("start"), "n_tokens", "ids")
