@@ -28,16 +28,15 @@ def _prior(keys: list[str]) -> Window:
 
 
 def _split(df: DataFrame) -> DataFrame:
-    latest = df.agg(F.max("season")).first()[0]
-    return df.withColumn("split", F.when(F.col("season") == latest, "test").otherwise("train"))
+    """Mark the latest season `test` and all earlier ones `train`; a single season is all `train`."""
+    first, latest = df.agg(F.min("season"), F.max("season")).first()
+    held_out = (F.col("season") == latest) & F.lit(first != latest)
+    return df.withColumn("split", F.when(held_out, "test").otherwise("train"))
 
 
 def _fit_score(df: DataFrame, features: list[str], estimator, label: str) -> DataFrame:
     pipe = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), estimator])
-    train = df.where(F.col("split") == "train")
-    if train.limit(1).count() == 0:
-        train = df
-    model = pipe.fit(train)
+    model = pipe.fit(df.where(F.col("split") == "train"))
     return model.transform(df)
 
 
@@ -156,10 +155,11 @@ def strikeout_projection(pitching: DataFrame, games: DataFrame) -> DataFrame:
         F.coalesce(safe_ratio(F.col("k_sum"), F.col("n")), F.lit(0.0)).alias("prior_k_pa"),
         F.coalesce(safe_ratio(F.col("k_sum"), F.col("outs_sum")), F.lit(0.0)).alias("prior_k_per_out"),
         F.coalesce(safe_ratio(F.col("p_sum"), F.col("n")), F.lit(0.0)).alias("prior_pitches_pa"),
-        F.coalesce(F.least(F.col("rest"), F.lit(30)), F.lit(30)).cast("double").alias("rest_days_d"),
+        F.coalesce(F.col("rest"), F.lit(0)).cast("double").alias("rest_days_d"),
+        F.col("rest").isNull().cast("double").alias("no_rest_known"),
         F.col("k").cast("double").alias("label"),
     )
-    scored = _fit_score(_split(df), K_FEATURES, LinearRegression(maxIter=50, regParam=0.01), "label")
+    scored = _fit_score(_split(df), [*K_FEATURES, "no_rest_known"], LinearRegression(maxIter=50, regParam=0.01), "label")
     return scored.select(
         "player_id", "game_id", "game_date", "season", "split", *K_FEATURES,
         F.greatest(F.col("prediction"), F.lit(0.0)).alias("projected_k"),
