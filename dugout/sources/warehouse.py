@@ -18,7 +18,7 @@ from dugout.functions.parse import season_of
 from dugout.schemas import SEASON_PARTITIONED, TABLES
 
 # Sort order of files inside a season folder. Logs are sorted by game, so
-# the append's clash check (an IN filter on game ids) skips row groups;
+# the append's clash check (a range filter on game ids) skips row groups;
 # facts by player, for player-scoped reads.
 LOGS = ("batting_log", "pitching_log")
 LOG_ORDER = ("game_id", "player_id")
