@@ -29,8 +29,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     On a cluster this is `spark.checkpoint.dir` (or a directory already set on
-    the context). Only when neither is set, as in local tests, a fresh local
-    directory is created and registered.
+    the context), and leaving both unset is an error. A local session without
+    either gets a fresh temporary directory.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -40,6 +40,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if conf:
         sc.setCheckpointDir(conf)
         return sc.getCheckpointDir() or conf
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="dugout-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
