@@ -70,7 +70,7 @@ def test_leaders_limit_rows_before_the_season_shuffle(spark):
     assert "WindowGroupLimit" in text
 
 
-def test_append_pushes_the_batch_games_to_the_log_scan(spark, tmp_path):
+def test_append_pushes_the_range_of_batch_games_to_the_log_scan(spark, tmp_path):
     from dugout.plans import ingest
 
     t = TableSet(spark, small())
@@ -85,6 +85,6 @@ def test_append_pushes_the_batch_games_to_the_log_scan(spark, tmp_path):
         decided.explain("formatted")
     scans = [
         line for line in buf.getvalue().splitlines()
-        if "PushedFilters" in line and ("In(game_id" in line or "EqualTo(game_id" in line)
+        if "PushedFilters" in line and "GreaterThanOrEqual(game_id" in line and "LessThanOrEqual(game_id" in line
     ]
     assert scans
