@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dugout.operators.append import split_decided
 from dugout.operators.checks import assert_no_duplicates, assert_required
 from dugout.operators.facts_io import write_fact
-from dugout.plans import approx, facts, ingest, load, models, quality, ratings, refresh, reports
+from dugout.plans import approx, facts, ingest, load, models, quality, ratings, reports
 from dugout.schemas import KEYS, MAX_LENGTH, REQUIRED
 from dugout.sources import feeds
 from dugout.session import scratch_path
@@ -136,7 +136,7 @@ def lookup_team_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _report_refusals(wh: Warehouse, refused: DataFrame) -> None:
     """Write a job's refusals (entity, entity_key, reason) to the rejects table."""
-    wh.write_other("rejects", refused.select("entity", "entity_key", "reason").distinct(), mode="append")
+    wh.write_other("rejects", refused.select("entity", "entity_key", "reason").distinct())
 
 
 def load_games(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,7 +149,7 @@ def _checked_write(wh: Warehouse, name: str, df: DataFrame) -> DataFrame:
     df = df.checkpoint()
     assert_no_duplicates(df, KEYS[name], name)
     assert_required(df, KEYS[name], REQUIRED.get(name, []), MAX_LENGTH.get(name, {}), name)
-    wh.overwrite(name, df, reads_itself=False)
+    wh.overwrite(name, df)
     return wh.read(name)
 
 
@@ -175,14 +175,14 @@ def upsert_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _checked_write(wh, "venues", table)
 
 
-def _line_context(t: TableSet) -> DataFrame:
-    games, _ = ingest.load_games(t.schedule_feed)
-    return games
+def _line_context(t: TableSet, kind: str) -> DataFrame:
+    """Batting lines also load for games whose listings are all refused, pitching lines do not."""
+    return ingest.line_context(t.schedule_feed) if kind == "batting" else ingest.load_games(t.schedule_feed)[0]
 
 
 def load_batting_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
-    typed = ingest.typed_lines(t.boxscore_feed, _line_context(t), "batting").checkpoint()
+    typed = ingest.typed_lines(t.boxscore_feed, _line_context(t, "batting"), "batting").checkpoint()
     lines, refused = ingest.split_lines(typed, "batting")
     _report_refusals(new_warehouse(spark), refused)
     return lines
@@ -190,7 +190,7 @@ def load_batting_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_pitching_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
-    typed = ingest.typed_lines(t.boxscore_feed, _line_context(t), "pitching").checkpoint()
+    typed = ingest.typed_lines(t.boxscore_feed, _line_context(t, "pitching"), "pitching").checkpoint()
     lines, refused = ingest.split_lines(typed, "pitching")
     _report_refusals(new_warehouse(spark), refused)
     return lines
@@ -199,15 +199,16 @@ def load_pitching_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _append_job(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
     name = f"{kind}_log"
-    typed = ingest.typed_lines(t.boxscore_feed, _line_context(t), kind).checkpoint()
+    wh = new_warehouse(spark)
+    wh.import_tables(tables_dir, names=(name,))
+    typed = ingest.typed_lines(t.boxscore_feed, _line_context(t, kind), kind).checkpoint()
     lines, _ = ingest.split_lines(typed, kind)
-    decided = ingest.decide_lines(getattr(t, name), lines).checkpoint()
+    decided = ingest.decide_lines(wh.read(name), lines).checkpoint()
     accepted, dropped = split_decided(decided)
     assert_no_duplicates(accepted, KEYS[name], name)
-    wh = new_warehouse(spark)
     _report_refusals(wh, dropped.select(*ingest.reject(kind, ingest.key_text("player_id", "game_id"), F.col("reason"))))
     wh.append(name, accepted)
-    return wh.read(name)
+    return accepted
 
 
 def append_new_batting(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -351,8 +352,8 @@ def route_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
         feed_load_date(t),
     )
     wh = new_warehouse(spark)
-    wh.write_other("rejects", rejects, mode="overwrite")
-    return spark.read.parquet(wh.path("rejects"))
+    wh.write_other("rejects", rejects)
+    return wh.read("rejects")
 
 
 # ---- approximate ----
@@ -413,7 +414,7 @@ def incremental_fact_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = loaded_warehouse(spark, tables_dir)
     write_fact(wh, "batting_to_date", facts.batting_to_date(wh.read("batting_log"), wh.read("games")))
     write_fact(wh, "pitching_to_date", facts.pitching_to_date(wh.read("pitching_log"), wh.read("games")))
-    return refresh.incremental_fact_refresh(wh, t.schedule_feed, t.boxscore_feed, t.profile_feed, day, day)
+    return load.incremental_fact_refresh(wh, t.schedule_feed, t.boxscore_feed, t.profile_feed, day, day)
 
 
 # ---- ratings ----

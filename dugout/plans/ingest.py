@@ -84,6 +84,12 @@ def accepted_listings(schedule: DataFrame) -> DataFrame:
     return t.select(*_game_columns(), "loaded_at")
 
 
+LISTING_ORDER = [
+    "game_date", "loaded_at", "home_score", "away_score", "innings", "game_type_id", "home_team_id", "away_team_id", "venue_id",
+]
+"""The last listing in this order is a game's current one; scores and ids settle ties."""
+
+
 def load_games(schedule: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One typed game row per game with an accepted listing, and the refusals.
 
@@ -92,12 +98,24 @@ def load_games(schedule: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     t = typed_listings(schedule)
     ok = t.where(F.col("_reason").isNull()).select(*_game_columns(), "loaded_at")
-    tie = [F.col(c) for c in ("home_score", "away_score", "innings", "game_type_id", "home_team_id", "away_team_id", "venue_id")]
-    games = latest_per_key(ok, ["game_id"], ["game_date", "loaded_at", *tie]).select(GAMES.fieldNames())
+    games = latest_per_key(ok, ["game_id"], LISTING_ORDER).select(GAMES.fieldNames())
     refused = t.where(F.col("_reason").isNotNull()).select(*reject("game", F.col("game_id"), F.col("_reason")))
     return games, refused
 
 
+def line_context(schedule: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """The date and team ids that a game's box-score lines take.
+
+    They come from the listing that `load_games` picks or, if all listings of
+    the game are refused, from the latest one with a valid date and both team
+    ids. `within` names columns, such as a run date, that split the listings.
+    """
+    t = typed_listings(schedule).where("game_id is not null and _date is not null and home_id is not null and away_id is not null")
+    rows = t.select(*within, *_game_columns(), "loaded_at", F.col("_reason").isNull().alias("_accepted"))
+    best = latest_per_key(rows, [*within, "game_id"], ["_accepted", *LISTING_ORDER])
+    return best.select(*within, "game_id", "game_date", "home_team_id", "away_team_id")
+
+
 def upsert_games(stored: DataFrame, source: DataFrame) -> DataFrame:
     """Stored games not in `source`, plus every source row."""
     return upsert(stored, source, ["game_id"])
@@ -197,22 +215,26 @@ PITCHER_COUNTS = {
 }
 
 
+FETCH = ["loaded_at", "fetch"]
+
+
 def latest_boxscores(box: DataFrame) -> DataFrame:
     """The latest-loaded box score of each game."""
     return latest_per_key(box, ["game_id"], ["loaded_at", F.xxhash64(*[c for c in box.columns if c != "game_id"])])
 
 
 def _side_lines(box: DataFrame, home_list: str, away_list: str) -> DataFrame:
-    """One row per line after the header, for both sides, with is_home and the fetch time."""
+    """One row per line after the header, for both sides, with is_home and the fetch it came in."""
     sides = F.explode(
         F.array(
             F.struct(F.lit(1).alias("is_home"), F.col(home_list).alias("lines")),
             F.struct(F.lit(0).alias("is_home"), F.col(away_list).alias("lines")),
         )
     )
+    fetch = [c for c in ("loaded_at", "fetch") if c in box.columns]
     return (
-        box.select("game_id", "loaded_at", sides.alias("s"))
-        .select("game_id", "loaded_at", "s.is_home", F.posexplode("s.lines").alias("pos", "line"))
+        box.select("game_id", *fetch, sides.alias("s"))
+        .select("game_id", *fetch, "s.is_home", F.posexplode("s.lines").alias("pos", "line"))
         .where(F.col("pos") > 0)
     )
 
@@ -227,7 +249,7 @@ def _with_context(lines: DataFrame, context: DataFrame) -> DataFrame:
     )
 
 
-def unmatched_boxscores(box: DataFrame, context: DataFrame, reason: str = "no accepted schedule listing") -> DataFrame:
+def unmatched_boxscores(box: DataFrame, context: DataFrame, reason: str = "no listing with a date and both teams") -> DataFrame:
     """Box scores whose game has no context row, refused whole."""
     return (
         box.select("game_id")
@@ -241,7 +263,8 @@ def _lines(
     box: DataFrame, context: DataFrame, kind: str, keep_date: bool = False, every_fetch: bool = False,
     split: bool = True,
 ):
-    latest = box if every_fetch else latest_boxscores(box)
+    # Identical repeats of a fetch count once; different ones stay apart even if they share a time.
+    latest = box.distinct().withColumn("fetch", F.xxhash64(*box.columns)) if every_fetch else latest_boxscores(box)
     if kind == "batting":
         raw = _with_context(_side_lines(latest, "home_batters", "away_batters"), context)
         counts, schema = BATTER_COUNTS, BATTING_LOG
@@ -263,7 +286,7 @@ def _lines(
         labels["ip"] = "ip"
         values["era"] = rate_text(F.col("line.era"))
     parsed = raw.select(
-        *(["loaded_at"] if every_fetch else []),
+        *(FETCH if every_fetch else []),
         F.col("line.personId").alias("player_id"),
         "game_date",
         "game_id",
@@ -294,7 +317,7 @@ def split_lines(typed: DataFrame, kind: str, keep_date: bool = False, every_fetc
     """(accepted log rows, refusals) of parsed lines."""
     schema = BATTING_LOG if kind == "batting" else PITCHING_LOG
     accepted = typed.where(F.col("_reason").isNull()).select(
-        *(["loaded_at"] if every_fetch else []), *[F.col(f.name).cast(f.dataType) for f in schema.fields]
+        *(FETCH if every_fetch else []), *[F.col(f.name).cast(f.dataType) for f in schema.fields]
     )
     refused = typed.where(F.col("_reason").isNotNull()).select(
         *(["game_date"] if keep_date else []), *reject(kind, key_text("player_id", "game_id"), F.col("_reason"))
@@ -439,6 +462,11 @@ def players_from_profiles(profiles: DataFrame, teams: DataFrame) -> tuple[DataFr
     return accepted, refused
 
 
+def players_without_profile(players: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Rows of `players` whose player_id has no landed profile."""
+    return players.join(profiles.select("player_id"), "player_id", "left_anti")
+
+
 def upsert_players(stored: DataFrame, profiles: DataFrame, teams: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Merge players from profiles into `stored`; returns (table, actions, refusals)."""
     rows, refused = players_from_profiles(profiles, teams)

@@ -170,6 +170,16 @@ def _lines_sql(kind: str) -> str:
             f"{ip} AS ip, {cnt['hits']}, {cnt['runs']}, {cnt['earned_runs']}, {cnt['bb']}, {cnt['k']}, "
             f"{cnt['hr']}, {_dec('line.era')} AS era, {cnt['pitches']}, {cnt['strikes']}"
         )
+    # Batting lines of a game whose listings are all refused take the latest one with a date and both teams.
+    games = "loaded_games" if kind == "pitching" else """(
+  SELECT game_id, game_date, home_team_id, away_team_id FROM loaded_games
+  UNION ALL
+  SELECT game_id, d, home_id, away_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY d DESC, loaded_at DESC NULLS LAST, hs DESC NULLS LAST,
+      aws DESC NULLS LAST, inn DESC NULLS LAST, t DESC NULLS LAST, home_id DESC, away_id DESC, venue_id DESC NULLS LAST) AS rn
+    FROM typed
+    WHERE d IS NOT NULL AND home_id IS NOT NULL AND away_id IS NOT NULL AND game_id NOT IN (SELECT game_id FROM loaded_games)
+  ) WHERE rn = 1)"""
     return f"""WITH {TYPED_LISTINGS_CTE},
 box AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY loaded_at DESC) AS rn FROM boxscore_feed)
@@ -183,7 +193,7 @@ SELECT line.personId AS player_id, g.game_date, r.game_id,
   CASE WHEN r.is_home = 1 THEN g.home_team_id ELSE g.away_team_id END AS team_id,
   CASE WHEN r.is_home = 1 THEN g.away_team_id ELSE g.home_team_id END AS opposing_team_id,
   r.is_home, {cols}
-FROM raw r JOIN loaded_games g ON r.game_id = g.game_id
+FROM raw r JOIN {games} g ON r.game_id = g.game_id
 WHERE line.personId IS NOT NULL AND {ok}"""
 
 

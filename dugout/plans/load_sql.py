@@ -91,7 +91,7 @@ game_out AS (
     NULL AS reason, 0 AS r
   FROM (SELECT DISTINCT game_id FROM typed WHERE reason IS NULL)
   UNION ALL SELECT 'game', CAST(game_id AS VARCHAR), 'reject', reason, 1 FROM typed WHERE reason IS NOT NULL
-  UNION ALL SELECT 'game', CAST(game_id AS VARCHAR), 'reject', 'no box score', 1
+  UNION ALL SELECT 'schedule', CAST(game_id AS VARCHAR), 'reject', 'no box score', 1
   FROM batch WHERE game_id NOT IN (SELECT game_id FROM boxed)
 ),
 team_rows AS (
@@ -169,10 +169,18 @@ player_out AS (
     CASE WHEN reason IS NULL THEN 'insert' ELSE 'reject' END AS action, reason,
     CASE WHEN reason IS NULL THEN 0 ELSE 1 END AS r
   FROM mapped
+  UNION ALL SELECT 'player', CAST(player_id AS VARCHAR), 'reject', 'no profile', 1
+  FROM line_players l WHERE NOT EXISTS (SELECT 1 FROM profile_feed p WHERE p.player_id = l.player_id)
+),
+box_out AS (
+  SELECT DISTINCT 'boxscore' AS entity, CAST(game_id AS VARCHAR) AS entity_key, 'reject' AS action,
+    'no listing with a date and both teams' AS reason, 1 AS r
+  FROM live WHERE game_id NOT IN (SELECT game_id FROM ctx)
 ),
 everything AS (
   SELECT * FROM game_out UNION ALL SELECT * FROM team_out UNION ALL SELECT * FROM venue_out
   UNION ALL SELECT * FROM bat_out UNION ALL SELECT * FROM pit_out UNION ALL SELECT * FROM player_out
+  UNION ALL SELECT * FROM box_out
 )
 SELECT entity, entity_key, action, reason FROM (
   SELECT *, row_number() OVER (PARTITION BY entity, entity_key ORDER BY r, reason NULLS FIRST) AS rn FROM everything

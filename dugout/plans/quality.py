@@ -152,8 +152,8 @@ def route_rejects(
     as_of: dt.date,
 ) -> DataFrame:
     """Every landed record a load of the whole feeds refuses, one row per entity key."""
-    games, game_rej = ingest.load_games(schedule)
-    games = games.checkpoint()
+    _, game_rej = ingest.load_games(schedule)
+    context = ingest.line_context(schedule).checkpoint()
     _, _, team_rej = ingest.upsert_teams(teams, schedule, as_of)
     _, _, venue_rej = ingest.upsert_venues(venues, schedule)
     listed = schedule.select("game_id").distinct()
@@ -161,25 +161,25 @@ def route_rejects(
     no_listing = box_ids.join(listed, "game_id", "left_anti").select(
         *ingest.reject("boxscore", F.col("game_id"), "no schedule listing")
     )
-    no_accepted = (
-        box_ids.join(listed, "game_id", "left_semi")
-        .join(games.select("game_id"), "game_id", "left_anti")
-        .select(*ingest.reject("boxscore", F.col("game_id"), "no accepted schedule listing"))
-    )
+    no_context = ingest.unmatched_boxscores(box.join(listed, "game_id", "left_semi"), context)
     no_box = listed.join(box_ids, "game_id", "left_anti").select(
         *ingest.reject("schedule", F.col("game_id"), "no box score")
     )
-    refusals = []
+    refusals, line_players = [], []
     for kind, stored in (("batting", batting), ("pitching", pitching)):
         # Each step is materialised once and read for both its outcomes.
-        typed = ingest.typed_lines(box, games, kind).checkpoint()
+        typed = ingest.typed_lines(box, context, kind).checkpoint()
         lines, refused = ingest.split_lines(typed, kind)
         decided = ingest.decide_lines(stored, lines).checkpoint()
         dropped = decided.where(~F.col("_accepted"))
         refusals += [refused, dropped.select(*ingest.reject(kind, ingest.key_text("player_id", "game_id"), F.col("reason")))]
+        line_players.append(decided.where("_accepted").select("player_id"))
     _, player_rej = ingest.players_from_profiles(profiles, teams)
+    no_profile = ingest.players_without_profile(_union(line_players).distinct(), profiles).select(
+        *ingest.reject("player", F.col("player_id"), "no profile")
+    )
     everything = _union(
-        [game_rej, team_rej, venue_rej, no_listing, no_accepted, no_box, *refusals, player_rej]
+        [game_rej, team_rej, venue_rej, no_listing, no_context, no_box, *refusals, player_rej, no_profile]
     )
     return everything.groupBy("entity", "entity_key").agg(F.min("reason").alias("reason"))
 

@@ -1,10 +1,10 @@
-"""Warehouse tables stored as Parquet folders under one root.
+"""Warehouse tables stored as versioned Parquet folders under one root.
 
 Dimensions are rewritten whole; logs and facts are stored one folder per
 season. Parquet has no MERGE or DELETE, so every keyed change is computed as a
-new DataFrame and then written. A table is never overwritten from a plan that
-still reads it: such a plan is first checkpointed into the shared checkpoint
-folder, which also protects the write against lost executors.
+new DataFrame and then written. Replacing a table writes a new version folder,
+which counts once Spark has marked it complete (`_SUCCESS`), so a stopped write
+leaves the old version in place and a plan may read the table it replaces.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ FACT_ORDER = ("player_id", "game_date")
 # Game types seeded into the game_types table: id and name.
 GAME_TYPE_ROWS = [(1, "Regular Season"), (2, "Postseason"), (4, "Spring Training")]
 
+VERSION = "version-"
+
 
 class Warehouse:
     """A set of named Parquet tables under `root` (any Hadoop file system URI)."""
@@ -34,30 +36,66 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, list[str]] = {}
+
+    def _fs(self, path: str):
+        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+    def _folder_exists(self, path: str) -> bool:
+        fs, hpath = self._fs(path)
+        return bool(fs.exists(hpath))
+
+    def _versions(self, name: str) -> list[str]:
+        """Names of the version folders of a table, complete or not, oldest first."""
+        fs, hpath = self._fs(f"{self.root}/{name}")
+        if not fs.exists(hpath):
+            return []
+        return sorted(n for n in (s.getPath().getName() for s in fs.listStatus(hpath)) if n.startswith(VERSION))
+
+    def version(self, name: str) -> str | None:
+        """The current version of a table: the newest complete one, None if never written."""
+        for v in reversed(self._versions(name)):
+            if self._folder_exists(f"{self.root}/{name}/{v}/_SUCCESS"):
+                return v
+        return None
+
+    def _new_version(self, name: str) -> str:
+        versions = self._versions(name)
+        number = int(versions[-1].removeprefix(VERSION)) + 1 if versions else 1
+        return f"{VERSION}{number:09d}"
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """The folder of the table's current version, or of its first one."""
+        return f"{self.root}/{name}/{self.version(name) or self._new_version(name)}"
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
+        return self.version(name) is not None
 
-    def read(self, name: str) -> DataFrame:
-        """Read a table in its declared column order (empty if never written)."""
+    def read(self, name: str, seasons: list[int] | None = None) -> DataFrame:
+        """Read a table in its declared column order (empty if never written).
+
+        `seasons` limits a log or fact to those season folders; the others are
+        not listed by the scan.
+        """
+        return self._read_version(name, self.version(name), seasons)
+
+    def _read_version(self, name: str, version: str | None, seasons: list[int] | None = None) -> DataFrame:
         schema = TABLES.get(name)
-        if not self.exists(name):
+        if version is None:
             if schema is None:
-                raise FileNotFoundError(self.path(name))
+                raise FileNotFoundError(f"{self.root}/{name}")
             return self.spark.createDataFrame([], schema)
+        path = f"{self.root}/{name}/{version}"
         if schema is None:
-            return self.spark.read.parquet(self.path(name))
+            return self.spark.read.parquet(path)
         stored = schema
         if name in SEASON_PARTITIONED and "season" not in schema.fieldNames():
             stored = StructType(schema.fields + [StructField("season", IntegerType(), True)])
         # An explicit schema skips footer inference and reads an empty table.
-        df = self.spark.read.schema(stored).parquet(self.path(name))
+        df = self.spark.read.schema(stored).parquet(path)
+        if seasons is not None:
+            df = df.where(F.col("season").isin(seasons))
         return df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
 
     def _prepare(self, name: str, df: DataFrame) -> DataFrame:
@@ -74,42 +112,50 @@ class Warehouse:
             df = df.repartitionByRange("season", order[0]).sortWithinPartitions("season", *order)
         return df
 
-    def overwrite(self, name: str, df: DataFrame, reads_itself: bool = True) -> None:
-        """Replace a whole table with `df`."""
-        if reads_itself and self.exists(name):
-            df = df.checkpoint()
-        writer = self._prepare(name, df).write.mode("overwrite")
+    def overwrite(self, name: str, df: DataFrame) -> None:
+        """Replace a whole table with `df`, which may be computed from the table itself.
+
+        The version before stays readable, for plans that still use it and for
+        `restore`; older ones that this object wrote are removed.
+        """
+        path = f"{self.root}/{name}/{self._new_version(name)}"
+        writer = self._prepare(name, df).write
         if name in SEASON_PARTITIONED:
             writer = writer.partitionBy("season")
-        writer.parquet(self.path(name))
+        writer.parquet(path)
+        written = self._written.setdefault(name, [])
+        written.append(path)
+        while len(written) > 2:
+            fs, hpath = self._fs(written.pop(0))
+            fs.delete(hpath, True)
 
-    def overwrite_seasons(self, name: str, df: DataFrame, seasons: DataFrame | None = None) -> None:
-        """Replace the seasons present in `df` (and those listed in `seasons`).
+    def restore(self, name: str, version: str | None) -> None:
+        """Make the rows of an earlier version current again (None: no rows)."""
+        if version != self.version(name):
+            self.overwrite(name, self._read_version(name, version))
+
+    def overwrite_seasons(self, name: str, df: DataFrame, seasons: list[int]) -> None:
+        """Replace the given seasons by the rows of `df`, a materialised DataFrame.
 
         Dynamic partition overwrite leaves a season alone when the new data has
-        no row for it, so a season listed in `seasons` but absent from `df` is
-        rewritten as empty explicitly.
+        no row for it, so such a season is rewritten as empty explicitly.
         """
-        df = df.checkpoint()
+        if not self.exists(name):
+            self.overwrite(name, df)
+            return
         self._prepare(name, df).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("season").parquet(self.path(name))
-        if seasons is not None:
-            written = df.select(season_of("game_date").alias("season")).distinct()
-            emptied = [r.season for r in seasons.distinct().join(written, "season", "left_anti").collect()]
-            for season in emptied:
-                self._clear_season(name, int(season))
+        written = {r.season for r in df.select(season_of("game_date").alias("season")).distinct().collect()}
+        for season in set(seasons) - written:
+            self._clear_season(name, season)
 
     def _clear_season(self, name: str, season: int) -> None:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/season={season}")
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.exists(hpath):
-            schema = TABLES[name]
-            empty = self.spark.createDataFrame([], schema)
+        folder = f"{self.path(name)}/season={season}"
+        if self._folder_exists(folder):
             # An empty dynamic overwrite does nothing, so the emptied season's
             # folder is replaced by an empty file set of the right schema.
-            empty.write.mode("overwrite").parquet(f"{self.path(name)}/season={season}")
+            self.spark.createDataFrame([], TABLES[name]).write.mode("overwrite").parquet(folder)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows to a log table."""
@@ -118,22 +164,39 @@ class Warehouse:
             writer = writer.partitionBy("season")
         writer.parquet(self.path(name))
 
-    def write_other(self, name: str, df: DataFrame, mode: str = "append") -> None:
-        """Write an auxiliary table (rejects, progress) as it is."""
-        df.write.mode(mode).parquet(self.path(name))
+    def write_other(self, name: str, df: DataFrame) -> None:
+        """Append to an auxiliary table (rejects, progress) as it is."""
+        df.write.mode("append").parquet(self.path(name))
+
+    def record_batch(self, name: str, df: DataFrame, batch_id: int) -> DataFrame:
+        """Write what a micro-batch produced, once, and return what is recorded.
+
+        A replayed batch gets the rows that its first complete attempt recorded.
+        """
+        path = f"{self.root}/{name}/batch_id={batch_id}"
+        if not self._folder_exists(f"{path}/_SUCCESS"):
+            df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def read_batches(self, name: str, schema: StructType) -> DataFrame:
+        """The recorded rows of all micro-batches."""
+        path = f"{self.root}/{name}"
+        if not self._folder_exists(path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
 
     def import_tables(self, tables_dir: str, names=("games", "teams", "venues", "batting_log", "pitching_log")) -> None:
         """Import exported Parquet tables (`<dir>/<name>.parquet`) into the warehouse layout."""
         for name in names:
             src = self.spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-            self.overwrite(name, src, reads_itself=False)
+            self.overwrite(name, src)
 
 
 def reset_tables(wh: Warehouse) -> None:
     """Create the nine tables empty (repeatable), seeding the game types."""
     for name, schema in TABLES.items():
-        wh.overwrite(name, wh.spark.createDataFrame([], schema), reads_itself=False)
-    wh.overwrite("game_types", seed_game_types(wh.spark), reads_itself=False)
+        wh.overwrite(name, wh.spark.createDataFrame([], schema))
+    wh.overwrite("game_types", seed_game_types(wh.spark))
 
 
 def seed_game_types(spark: SparkSession) -> DataFrame:

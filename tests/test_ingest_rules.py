@@ -18,7 +18,7 @@ DAY = "2025-07-04"
 def warehouse(spark, tmp_path, **tables):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     for name, df in stored(spark, **tables).items():
-        wh.overwrite(name, df, reads_itself=False)
+        wh.overwrite(name, df)
     return wh
 
 
@@ -150,22 +150,26 @@ def test_daily_load_edge_cases(spark, tmp_path):
         [listing(1, DAY, score=("6", "1")),                 # stored game re-listed with a new score
          listing(2, DAY, game_type="E", home=(3, "Club Three"), venue=(101, "Hill Yard")),
          listing(3, DAY),                                   # no box score
-         listing(4, "2025-07-05")],                         # another date
+         listing(4, "2025-07-05"),                          # another date
+         listing(5, DAY, home=(None, None))],               # no home team
         [boxscore(1, home_bat=[batter(11)], away_bat=[batter(12)]),
-         boxscore(2, home_bat=[batter(13)])],
+         boxscore(2, home_bat=[batter(13), batter(14)]),
+         boxscore(5, home_bat=[batter(15)])],
         [profile(11), profile(12, bat="Unknown"), profile(13)],
     )
     out = actions(load.daily_load(wh, sched, box, prof, D, D))
     assert out[("game", "1")] == ("update", None)
     assert out[("game", "2")][0] == "reject"
-    assert out[("game", "3")] == ("reject", "no box score")
+    assert out[("schedule", "3")] == ("reject", "no box score")
     assert out[("team", "3")] == ("insert", None) and out[("venue", "101")] == ("insert", None)
     assert out[("batting", "13:2")] == ("append", None)
     assert out[("player", "12")][0] == "reject" and out[("player", "11")] == ("insert", None)
+    assert out[("player", "14")] == ("reject", "no profile")
+    assert out[("boxscore", "5")][0] == "reject" and ("batting", "15:5") not in out
     assert ("game", "4") not in out
     games = {r.game_id: r.home_score for r in wh.read("games").collect()}
     assert games == {1: 6}
-    assert {(r.player_id, r.game_id) for r in wh.read("batting_log").collect()} == {(11, 1), (12, 1), (13, 2)}
+    assert {(r.player_id, r.game_id) for r in wh.read("batting_log").collect()} == {(11, 1), (12, 1), (13, 2), (14, 2)}
 
     # A reload with new stats changes no log row; the new score wins.
     sched2, box2, _ = frames(spark, [listing(1, DAY, score=("7", "1"), loaded=T0 + dt.timedelta(days=2))],
@@ -180,7 +184,7 @@ def test_date_without_games_writes_nothing(spark, tmp_path):
     sched, box, prof = frames(spark, [listing(1, "2025-07-03")], [boxscore(1)], [])
     out = load.daily_load(wh, sched, box, prof, D, D)
     assert out.count() == 0
-    assert wh.read("games").count() == 1 and not wh.exists("rejects")
+    assert wh.read("games").count() == 1 and not wh.exists("rejects") and not wh.exists("load_progress")
 
 
 def test_reset_tables_is_repeatable(spark, tmp_path):
@@ -199,16 +203,16 @@ def test_route_rejects_lists_each_refusal_once(spark):
     sched, box, prof = frames(
         spark,
         [listing(1, DAY), listing(1, DAY), listing(2, DAY, game_type="E"), listing(3, DAY),
-         listing(4, DAY, home=(9, None))],
+         listing(4, DAY, home=(9, None)), listing(6, DAY, away=(None, "Club Two"))],
         [boxscore(1, home_bat=[batter(11), batter(12, ab="x")]), boxscore(2, home_bat=[batter(13)]),
-         boxscore(4), boxscore(5)],
+         boxscore(4), boxscore(5), boxscore(6)],
         [profile(11, bat="Unknown"), profile(12)],
     )
     t = stored(spark)
     out = {(r.entity, r.entity_key): r.reason for r in quality.route_rejects(
         sched, box, prof, t["teams"], t["venues"], t["batting_log"], t["pitching_log"], D).collect()}
     assert set(out) == {
-        ("game", "2"), ("boxscore", "2"), ("schedule", "3"), ("boxscore", "5"), ("team", "9"),
+        ("game", "2"), ("player", "13"), ("game", "6"), ("boxscore", "6"), ("team", None), ("schedule", "3"), ("boxscore", "5"), ("team", "9"),
         ("batting", "12:1"), ("player", "11"),
     }
     assert out[("boxscore", "5")] == "no schedule listing"

@@ -49,7 +49,7 @@ def test_fact_window_is_partitioned_with_one_exchange_for_it(spark):
 def test_season_filter_prunes_partitions_and_columns(spark, tmp_path):
     t = TableSet(spark, small())
     wh = Warehouse(spark, str(tmp_path / "wh"))
-    wh.overwrite("batting_log", t.batting_log, reads_itself=False)
+    wh.overwrite("batting_log", t.batting_log)
     df = wh.read("batting_log").where(F.year("game_date") == 2024)
     pruned = spark.read.parquet(wh.path("batting_log")).where(F.col("season") == 2024).select("player_id", "hits")
     text = plan_text(pruned)
@@ -75,7 +75,7 @@ def test_append_pushes_the_range_of_batch_games_to_the_log_scan(spark, tmp_path)
 
     t = TableSet(spark, small())
     wh = Warehouse(spark, str(tmp_path / "wh"))
-    wh.overwrite("batting_log", t.batting_log, reads_itself=False)
+    wh.overwrite("batting_log", t.batting_log)
     day = t.schedule_feed.groupBy("game_date").count().orderBy(F.desc("count"), "game_date").first().game_date
     games, _ = ingest.load_games(t.schedule_feed.where(F.col("game_date") == day))
     lines, _ = ingest.load_batting_lines(t.boxscore_feed, games)

@@ -15,6 +15,7 @@ from dugout import jobs
 from dugout.operators.facts_io import write_fact
 from dugout.plans import approx, facts, ingest_sql, load, models, ratings, reports
 from dugout.plans.refresh import refresh_fact
+from dugout.schemas import TABLES
 from dugout.sources.tables import TableSet
 from dugout.sources.warehouse import Warehouse
 from dugout.streaming import loads as streams
@@ -27,7 +28,7 @@ def SMALL():
 def _wh(spark, path, tables):
     wh = Warehouse(spark, str(path))
     for name, df in tables.items():
-        wh.overwrite(name, df, reads_itself=False)
+        wh.overwrite(name, df)
     return wh
 
 
@@ -57,9 +58,9 @@ def test_backfill_equals_daily_loads(spark, tmp_path):
     a = _wh(spark, tmp_path / "a", base)
     b = _wh(spark, tmp_path / "b", base)
     together = load.backfill(a, sched, box, prof, d1, d3, d3)
-    days = [load.run_load(b, sched, box, prof, d, d, d3) for d in (d1, d2, d3)]
+    days = [load.backfill(b, sched, box, prof, d, d, d3) for d in (d1, d2, d3)]
     _same(together, reduce(lambda x, y: x.unionByName(y), days))
-    for name in ("games", "teams", "venues", "players", "batting_log", "pitching_log"):
+    for name in TABLES:
         _same(a.read(name), b.read(name))
     assert a.read("games").where("game_id = 1").first().game_date == d2
 
@@ -82,7 +83,7 @@ def test_resume_equals_uninterrupted(spark, tmp_path):
     stopped.append("batting_log", appended)
     status = {r.run_date: (r.status, r.games) for r in load.resume_backfill(stopped, sched, box, prof, d1, d2, d2).collect()}
     assert status == {d1: ("done_before", 0), d2: ("loaded", 1)}
-    for name in ("games", "teams", "venues", "players", "batting_log", "pitching_log"):
+    for name in TABLES:
         _same(whole.read(name), stopped.read(name))
 
 
@@ -91,8 +92,8 @@ def test_scoped_refresh_equals_rebuild(spark, tmp_path):
     log, games = t.batting_log, t.games
     cutoff = log.agg(F.max("game_date")).first()[0] - dt.timedelta(days=10)
     wh = Warehouse(spark, str(tmp_path / "wh"))
-    wh.overwrite("games", games, reads_itself=False)
-    wh.overwrite("batting_log", log, reads_itself=False)
+    wh.overwrite("games", games)
+    wh.overwrite("batting_log", log)
     write_fact(wh, "batting_to_date", facts.batting_to_date(log.where(F.col("game_date") <= cutoff), games))
     scope = log.where(F.col("game_date") > cutoff).select("player_id", F.year("game_date").alias("season"))
     _same(refresh_fact(wh, "batting_to_date", scope), facts.batting_to_date(log, games))
@@ -101,9 +102,9 @@ def test_scoped_refresh_equals_rebuild(spark, tmp_path):
 def test_emptied_scope_is_cleared_and_others_untouched(spark, tmp_path):
     t = TableSet(spark, SMALL())
     wh = Warehouse(spark, str(tmp_path / "wh"))
-    wh.overwrite("games", t.games, reads_itself=False)
+    wh.overwrite("games", t.games)
     first = t.batting_log.select("player_id", F.year("game_date").alias("season")).orderBy("player_id", "season").first()
-    wh.overwrite("batting_log", t.batting_log.where(F.col("player_id") != first.player_id), reads_itself=False)
+    wh.overwrite("batting_log", t.batting_log.where(F.col("player_id") != first.player_id))
     before = write_fact(wh, "batting_to_date", facts.batting_to_date(t.batting_log, t.games))
     before = before.checkpoint()
     scope = spark.createDataFrame([(first.player_id, first.season)] * 2, "player_id long, season int")
@@ -124,7 +125,7 @@ def test_schedule_stream_equals_upsert(spark, tmp_path):
     t = TableSet(spark, SMALL())
     _land(t.schedule_feed, F.col("loaded_at"), str(tmp_path / "landing"))
     wh = Warehouse(spark, str(tmp_path / "wh"))
-    wh.overwrite("games", t.games, reads_itself=False)
+    wh.overwrite("games", t.games)
     got = streams.stream_schedule_to_games(spark, str(tmp_path / "landing"), wh, str(tmp_path / "ckpt"))
     assert_same_rows(got, duck_rows(SMALL(), ingest_sql.UPSERT_GAMES_SQL))
     # A restart with nothing new changes nothing.
@@ -136,7 +137,7 @@ def test_fact_stream_equals_rebuild(spark, tmp_path):
     t = TableSet(spark, SMALL())
     _land(t.batting_log, F.xxhash64("player_id", "game_id"), str(tmp_path / "landing"))
     wh = Warehouse(spark, str(tmp_path / "wh"))
-    wh.overwrite("games", t.games, reads_itself=False)
+    wh.overwrite("games", t.games)
     got = streams.stream_batting_fact(spark, str(tmp_path / "landing"), wh, str(tmp_path / "ckpt"))
     assert_same_rows(got, duck_rows(SMALL(), facts.BATTING_TO_DATE_SQL))
 
@@ -232,9 +233,7 @@ def test_incremental_refresh_leaves_facts_equal_to_a_rebuild(spark, tmp_path):
     write_fact(wh, "batting_to_date", facts.batting_to_date(wh.read("batting_log"), wh.read("games")))
     write_fact(wh, "pitching_to_date", facts.pitching_to_date(wh.read("pitching_log"), wh.read("games")))
     day = dt.date.fromisoformat(jobs.busiest_listing_date(t))
-    from dugout.plans import refresh
-
-    out = refresh.incremental_fact_refresh(wh, t.schedule_feed, t.boxscore_feed, t.profile_feed, day, day)
+    out = load.incremental_fact_refresh(wh, t.schedule_feed, t.boxscore_feed, t.profile_feed, day, day)
     assert out.count() > 0
     _same(wh.read("batting_to_date"), facts.batting_to_date(wh.read("batting_log"), wh.read("games")))
     _same(wh.read("pitching_to_date"), facts.pitching_to_date(wh.read("pitching_log"), wh.read("games")))

@@ -1,13 +1,18 @@
 """Stopped streams, long chains and single seasons, which must not change a result."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from dugout.operators.components import connected_components
+from dugout.plans import load
 from dugout.plans.models import _split
+from dugout.schemas import REJECTS, TABLES
 from dugout.session import scratch_path
 from dugout.sources.warehouse import Warehouse
-from dugout.streaming.loads import log_to_fact_batch, profiles_to_players_batch
+from dugout.streaming.loads import boxscores_to_log_batch, log_to_fact_batch, profiles_to_players_batch, schedule_to_games_batch
+from feeds_builder import T0, batter, boxscore, frames, listing, profile
 
 
 @pytest.fixture
@@ -48,3 +53,75 @@ def test_a_single_season_is_not_held_out(spark):
     two = _split(spark.createDataFrame([(2024,), (2025,)], "season int"))
     assert [r.split for r in one.collect()] == ["train", "train"]
     assert {r.season: r.split for r in two.collect()} == {2024: "train", 2025: "test"}
+
+
+class Stopped(Exception):
+    pass
+
+
+def stop_at(warehouse, monkeypatch, step):
+    """Let the warehouse fail at its write number `step`, before anything of it is written."""
+    count = 0
+
+    def counted(write):
+        def call(*args, **kwargs):
+            nonlocal count
+            count += 1
+            if count == step:
+                raise Stopped
+            return write(*args, **kwargs)
+        return call
+
+    for name in ("overwrite", "append", "write_other", "record_batch", "overwrite_seasons"):
+        monkeypatch.setattr(warehouse, name, counted(getattr(warehouse, name)))
+
+
+@pytest.mark.parametrize("step", [1, 2, 3, 4])
+def test_a_boxscore_batch_stopped_at_any_write_is_completed_by_its_replay(spark, warehouse, monkeypatch, step):
+    schedule, box, _ = frames(spark, [listing(1, "2025-07-04")], [
+        boxscore(1, home_bat=[batter(11)], away_bat=[batter(12)]),
+        boxscore(1, home_bat=[batter(11)], away_bat=[batter(12)]),
+        boxscore(1, home_bat=[batter(11, h="3")], away_bat=[batter(13)], loaded=T0 + dt.timedelta(days=1)),
+    ])
+    with monkeypatch.context() as patch:
+        stop_at(warehouse, patch, step)
+        with pytest.raises(Stopped):
+            boxscores_to_log_batch(warehouse, schedule)(box, 0)
+    boxscores_to_log_batch(warehouse, schedule)(box, 0)
+    expected = [(11, 1), (12, 1), (13, 1)]
+    assert sorted((r.player_id, r.hits) for r in warehouse.read("batting_log").collect()) == expected
+    assert sorted((r.player_id, r.hits) for r in warehouse.read_batches("appended_batting", TABLES["batting_log"]).collect()) == expected
+
+
+@pytest.mark.parametrize("step", [1, 2, 3, 4])
+def test_a_schedule_batch_stopped_at_any_write_is_completed_by_its_replay(spark, warehouse, monkeypatch, step):
+    schedule, _, _ = frames(spark, [listing(1, "2025-07-04"), listing(1, "2025-07-05", score=("9", "1")), listing(2, "2025-07-04", game_type="E")])
+    with monkeypatch.context() as patch:
+        stop_at(warehouse, patch, step)
+        with pytest.raises(Stopped):
+            schedule_to_games_batch(warehouse)(schedule, 0)
+    schedule_to_games_batch(warehouse)(schedule, 0)
+    assert [(r.game_id, r.home_score) for r in warehouse.read("games").collect()] == [(1, 9)]
+    assert warehouse.read_batches("rejects_schedule", REJECTS).count() == 1
+
+
+@pytest.mark.parametrize("step", [6, 9])
+def test_a_backfill_stopped_at_any_write_resumes_to_the_same_tables(spark, warehouse, monkeypatch, step):
+    first, last = dt.date(2025, 7, 4), dt.date(2025, 7, 5)
+    feeds = frames(
+        spark,
+        [listing(1, str(first), home=(1, "Club One")), listing(2, str(last), home=(1, "Club Uno"))],
+        [boxscore(1, home_bat=[batter(11)]), boxscore(2, home_bat=[batter(12)])],
+        [profile(11, team="Club Old"), profile(12, team="Club Uno")],
+    )
+    whole = Warehouse(spark, scratch_path(spark, "whole"))
+    for wh in (whole, warehouse):
+        wh.overwrite("teams", spark.createDataFrame([(1, "Club Old", None), (5, "Club Uno", None)], TABLES["teams"]))
+    load.backfill(whole, *feeds, first, last, last)
+    with monkeypatch.context() as patch:
+        stop_at(warehouse, patch, step)
+        with pytest.raises(Stopped):
+            load.backfill(warehouse, *feeds, first, last, last)
+    load.resume_backfill(warehouse, *feeds, first, last, last)
+    for name in TABLES:
+        assert sorted(map(str, warehouse.read(name).collect())) == sorted(map(str, whole.read(name).collect())), name
