@@ -208,7 +208,7 @@ def _append_job(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     assert_no_duplicates(accepted, KEYS[name], name)
     _report_refusals(wh, dropped.select(*ingest.reject(kind, ingest.key_text("player_id", "game_id"), F.col("reason"))))
     wh.append(name, accepted)
-    return accepted
+    return accepted.select(wh.read(name).columns)
 
 
 def append_new_batting(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -291,6 +291,21 @@ def venue_run_environment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.venue_run_environment(t.games, t.venues)
 
 
+def park_adjusted_ops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return reports.park_adjusted_ops(t.batting_log, t.games)
+
+
+def position_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return reports.position_games(t.batting_log, t.games)
+
+
+def player_season_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return reports.player_season_history(t.batting_log, t.pitching_log, t.games)
+
+
 def score_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
     return reports.score_reconciliation(t.games, t.batting_log)

@@ -14,7 +14,13 @@ from pyspark.sql.window import Window
 
 from dugout.functions.parse import season_of
 from dugout.functions.rates import outs_from_ip, safe_ratio
-from dugout.plans.facts import counted_lines, season_batting_totals, season_pitching_totals
+from dugout.plans.facts import (
+    SEASON_BATTING_TOTALS_SQL,
+    SEASON_PITCHING_TOTALS_SQL,
+    counted_lines,
+    season_batting_totals,
+    season_pitching_totals,
+)
 
 
 def _sum_int(c: str):
@@ -202,7 +208,8 @@ def head_to_head(games: DataFrame) -> DataFrame:
     )
 
 
-def venue_run_environment(games: DataFrame, venues: DataFrame) -> DataFrame:
+def park_factors(games: DataFrame) -> DataFrame:
+    """Regular-season runs per venue and season, against the league's runs per game."""
     g = games.where(F.col("game_type_id") == 1).select(
         "venue_id", season_of("game_date").alias("season"), (F.col("home_score") + F.col("away_score")).alias("runs")
     )
@@ -210,19 +217,75 @@ def venue_run_environment(games: DataFrame, venues: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("games"), F.sum("runs").cast("bigint").alias("runs")
     )
     league = g.groupBy("season").agg((F.sum("runs") / F.count(F.lit(1))).alias("league_rpg"))
+    return per_venue.join(league, "season").select(
+        "venue_id",
+        "season",
+        "games",
+        "runs",
+        safe_ratio(F.col("runs"), F.col("games")).alias("runs_per_game"),
+        safe_ratio(F.col("runs") / F.col("games"), F.col("league_rpg")).alias("park_factor"),
+    )
+
+
+def venue_run_environment(games: DataFrame, venues: DataFrame) -> DataFrame:
     names = venues.groupBy("venue_id").agg(F.max("venue_name").alias("venue_name"))
+    return park_factors(games).join(names, "venue_id", "left").select(
+        "venue_id", "season", "venue_name", "games", "runs", "runs_per_game", "park_factor"
+    )
+
+
+def park_adjusted_ops(log: DataFrame, games: DataFrame, min_ab: int = 300) -> DataFrame:
+    """Qualified hitters' OPS divided by the mean park factor of the games they played in."""
+    qualified = season_batting_totals(log, games).where((F.col("ab") >= min_ab) & F.col("ops").isNotNull())
+    played = (
+        counted_lines(log, games)
+        .select("player_id", "season", "game_id")
+        .join(games.select("game_id", "venue_id").dropDuplicates(["game_id"]), "game_id")
+        .join(park_factors(games).select("venue_id", "season", "park_factor"), ["venue_id", "season"])
+        .groupBy("player_id", "season")
+        .agg(F.avg("park_factor").alias("park_factor"))
+    )
+    return qualified.join(played, ["player_id", "season"], "left").select(
+        "player_id", "season", "ab", "ops", "park_factor", safe_ratio(F.col("ops"), F.col("park_factor")).alias("adjusted_ops")
+    )
+
+
+def position_games(log: DataFrame, games: DataFrame) -> DataFrame:
+    """Games per player, season and single position; PH-3B-1B counts for three positions."""
+    parts = F.transform(F.split("position", "-"), lambda p: F.regexp_replace(p, r"^\s+|\s+$", ""))
     return (
-        per_venue.join(league, "season")
-        .join(names, "venue_id", "left")
-        .select(
-            "venue_id",
-            "season",
-            "venue_name",
-            "games",
-            "runs",
-            safe_ratio(F.col("runs"), F.col("games")).alias("runs_per_game"),
-            safe_ratio(F.col("runs") / F.col("games"), F.col("league_rpg")).alias("park_factor"),
-        )
+        counted_lines(log, games)
+        .select("player_id", "season", "game_date", F.explode(F.array_distinct(parts)).alias("position"))
+        .where("position <> ''")
+        .groupBy("player_id", "season", "position")
+        .agg(F.count(F.lit(1)).cast("int").alias("games"), F.max("game_date").alias("last_date"))
+    )
+
+
+PITCHING_NAMES = {
+    "games_played": "pitching_games", "hits": "hits_allowed", "runs": "runs_allowed", "bb": "bb_allowed", "k": "strikeouts", "hr": "hr_allowed",
+}
+
+
+def player_season_history(batting: DataFrame, pitching: DataFrame, games: DataFrame) -> DataFrame:
+    """One row per player and season: batting totals, pitching totals and the teams played for, in order.
+
+    The three parts are stacked and grouped once, so each player-season is
+    shuffled once and needs no outer joins.
+    """
+    hitting = season_batting_totals(batting, games).withColumnRenamed("games_played", "batting_games")
+    staff = season_pitching_totals(pitching, games).withColumnsRenamed(PITCHING_NAMES)
+    lines = [counted_lines(log, games).select("player_id", "season", "team_id", "game_date") for log in (batting, pitching)]
+    stints = lines[0].unionByName(lines[1]).where("team_id is not null").groupBy("player_id", "season", "team_id")
+    teams = (
+        stints.agg(F.min("game_date").alias("first"))
+        .groupBy("player_id", "season")
+        .agg(F.array_sort(F.collect_list(F.struct("first", "team_id"))).getField("team_id").alias("team_ids"))
+    )
+    stacked = teams.unionByName(hitting, True).unionByName(staff, True)
+    counts = ("batting_games", "pitching_games")
+    return stacked.groupBy("player_id", "season").agg(
+        *[F.coalesce(F.max(c), F.lit(0)).alias(c) if c in counts else F.max(c).alias(c) for c in stacked.columns[2:]]
     )
 
 
@@ -451,3 +514,39 @@ SELECT team_id, season,
   CAST(count(DISTINCT CASE WHEN pit = 1 THEN player_id END) AS INTEGER) AS pitchers,
   CAST(count(DISTINCT player_id) AS INTEGER) AS players
 FROM u GROUP BY team_id, season"""
+
+PARK_ADJUSTED_OPS_SQL = f"""
+WITH q AS (SELECT * FROM ({SEASON_BATTING_TOTALS_SQL}) WHERE ab >= 300 AND ops IS NOT NULL),
+park AS ({VENUE_RUN_ENVIRONMENT_SQL}),
+played AS (
+  SELECT l.player_id, year(l.game_date) AS season, avg(p.park_factor) AS park_factor
+  FROM batting_log l JOIN (SELECT game_id, min(venue_id) AS venue_id FROM games GROUP BY game_id) g ON l.game_id = g.game_id
+  JOIN park p ON p.venue_id = g.venue_id AND p.season = year(l.game_date)
+  GROUP BY ALL
+)
+SELECT q.player_id, q.season, q.ab, q.ops, d.park_factor, q.ops / nullif(d.park_factor, 0)
+FROM q LEFT JOIN played d ON q.player_id = d.player_id AND q.season = d.season"""
+
+POSITION_GAMES_SQL = """
+SELECT player_id, season, position, CAST(count(*) AS INTEGER) AS games, max(game_date) AS last_date
+FROM (
+  SELECT player_id, year(game_date) AS season, game_date,
+    unnest(list_distinct([regexp_replace(p, '^\\s+|\\s+$', '', 'g') FOR p IN string_split(position, '-')])) AS position
+  FROM batting_log WHERE game_id IN (SELECT game_id FROM games)
+)
+WHERE position <> '' GROUP BY player_id, season, position"""
+
+PLAYER_SEASON_HISTORY_SQL = f"""
+WITH b AS ({SEASON_BATTING_TOTALS_SQL}),
+p AS ({SEASON_PITCHING_TOTALS_SQL}),
+lines AS (
+  SELECT player_id, year(game_date) AS season, team_id, game_date FROM batting_log WHERE game_id IN (SELECT game_id FROM games)
+  UNION ALL SELECT player_id, year(game_date), team_id, game_date FROM pitching_log WHERE game_id IN (SELECT game_id FROM games)
+),
+stints AS (SELECT player_id, season, team_id, min(game_date) AS first FROM lines GROUP BY ALL),
+t AS (SELECT player_id, season, list(team_id ORDER BY first, team_id) AS team_ids FROM stints GROUP BY ALL)
+SELECT t.player_id, t.season, t.team_ids,
+  coalesce(b.games_played, 0), b.ab, b.runs, b.hits, b.doubles, b.triples, b.hr, b.rbi, b.sb, b.bb, b.k, b.avg, b.obp, b.slg, b.ops,
+  coalesce(p.games_played, 0), p.ip, p.hits, p.runs, p.earned_runs, p.bb, p.k, p.hr, p.pitches, p.strikes,
+  p.era, p.whip, p.bb_percent, p.k_percent
+FROM t LEFT JOIN b USING (player_id, season) LEFT JOIN p USING (player_id, season)"""

@@ -47,6 +47,9 @@ CASES = {
     "team_standings": reports.TEAM_STANDINGS_SQL,
     "head_to_head": reports.HEAD_TO_HEAD_SQL,
     "venue_run_environment": reports.VENUE_RUN_ENVIRONMENT_SQL,
+    "park_adjusted_ops": reports.PARK_ADJUSTED_OPS_SQL,
+    "position_games": reports.POSITION_GAMES_SQL,
+    "player_season_history": reports.PLAYER_SEASON_HISTORY_SQL,
     "score_reconciliation": reports.SCORE_RECONCILIATION_SQL,
     "daily_league_summary": reports.DAILY_LEAGUE_SUMMARY_SQL,
     "roster_size_by_team_season": reports.ROSTER_SIZE_BY_TEAM_SEASON_SQL,
