@@ -9,9 +9,14 @@ fit them are dropped everywhere but in the first document.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dugout.llm import words as W
 from dugout.session import scratch_path
 
 LEAD = 4
@@ -22,6 +27,10 @@ FIXED_SHARE = 0.9
 """A position is fixed if one word holds at least this share of the leaf's lines."""
 MIN_FIXED = 0.6
 """A template has at least this share of fixed positions."""
+DRAWS = 16
+"""Lines drawn from each text to compare it with others."""
+SAME_SHARE = 0.75
+"""Texts are copies if they agree in this share of the draws."""
 
 
 def _words(line: Column) -> Column:
@@ -30,6 +39,35 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.split(general, r"[\x20\x09-\x0D]+"), "")
 
 
+def _draw_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds the draws: numbers that each name one line of the text, long lines more often than short ones.
+
+    Two texts agree in a draw with a chance of the share of text that they have in common.
+    """
+    for rows, data, offsets in W.text_blocks(batches):
+        text, starts, ends = W.runs(data != 0x0A, offsets)
+        hashes, first = W.span_hashes(data, starts, ends), np.flatnonzero(np.diff(text, prepend=-1))
+        draws = np.zeros((len(rows), DRAWS))
+        for i in range(DRAWS if len(text) else 0):
+            chance = ((W.mix(hashes + np.uint64(i + 1)) >> np.uint64(11)) + 0.5) / (1 << 53)
+            draws[text[first], i] = np.minimum.reduceat(-np.log(chance) / (ends - starts), first)
+        draws = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * DRAWS, draws.ravel().view(np.int64))
+        yield pa.RecordBatch.from_arrays([*rows.columns, draws], [*rows.schema.names, "draws"])
+
+
+def _copies(texts: DataFrame) -> DataFrame:
+    """(source, family) of the texts that are copies or near copies of one with a smaller source."""
+    path = scratch_path(texts.sparkSession, "line-draws")
+    texts.select("source", "draws").distinct().write.parquet(path)
+    known = texts.sparkSession.read.parquet(path)
+    drawn = known.select("source", F.posexplode("draws").alias("place", "draw"))
+    shared = drawn.groupBy("place", "draw").agg(F.min("source").alias("family"), F.count("*").alias("n")).where("n > 1").drop("n")
+    pairs = drawn.join(shared, ["place", "draw"]).where("family < source").select("source", "family").distinct()
+    same = F.size(F.filter(F.zip_with("draws", "other_draws", lambda a, b: a == b), lambda x: x))
+    others = known.select(F.col("source").alias("family"), F.col("draws").alias("other_draws"))
+    return pairs.join(known, "source").join(others, "family").where(same >= SAME_SHARE * DRAWS).groupBy("source").agg(F.min("family").alias("family"))
+
+
 def find_template_lines(documents: DataFrame) -> DataFrame:
     """(doc_id, text_key, line, first_doc) of every line that fits a recurring template.
 
@@ -37,19 +75,22 @@ def find_template_lines(documents: DataFrame) -> DataFrame:
     smallest doc_id with the template.
     """
     spark = documents.sparkSession
-    texts = documents.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("text_key"), F.split("text", "\n").alias("lines"))
-    # Copies of one document mostly share their smallest line hash and so count once.
-    family = F.array_min(F.transform("lines", lambda x: F.xxhash64(x)))
+    texts = documents.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    texts = texts.mapInArrow(_draw_lines, f"doc_id {id_type}, text_key long, text string, draws array<long>").withColumn("source", F.xxhash64("draws"))
     lines = (
-        texts.select("doc_id", "text_key", family.alias("family"), F.posexplode("lines").alias("line", "content"))
-        .select("doc_id", "text_key", "family", "line", _words(F.col("content")).alias("words"))
+        texts.select("doc_id", "text_key", "source", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+        .select("doc_id", "text_key", "source", "line", _words(F.col("content")).alias("words"))
         .where(F.size("words") >= MIN_WORDS)
         .withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, LEAD)))
     )
-    recurring = lines.select("leaf", "family").distinct().groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_DOCUMENTS)
+    recurring = lambda rows, name: rows.select("leaf", name).distinct().groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_DOCUMENTS).select("leaf")
     path = scratch_path(spark, "template-lines")
-    lines.join(recurring.select("leaf"), "leaf").write.parquet(path)
-    members = spark.read.parquet(path)
+    lines.join(recurring(lines, "source"), "leaf").write.parquet(path)
+    found = spark.read.parquet(path)
+    # Copies of one document count once, whichever lines they share with others.
+    families = found.select("leaf", "source").distinct().join(_copies(texts), "source", "left").withColumn("family", F.coalesce("family", "source"))
+    members = found.join(recurring(families, "family"), "leaf")
     sizes = members.groupBy("leaf").agg(F.count("*").alias("n_lines"), F.min("doc_id").alias("first_doc"), F.first(F.size("words")).alias("n_words"))
     fixed = (
         members.select("leaf", F.posexplode("words").alias("place", "word"))

@@ -207,3 +207,13 @@ def test_boilerplate_goes_but_copies_stay(spark):
     out = {r.doc_id: r for r in drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert "Page 0" in out[0].text and all("Page" not in out[i].text and out[i].n_dropped == 1 for i in range(1, 12) if out[i].n_dropped < 2)
     assert all(out[100 + i].n_dropped == 0 for i in range(12)) and out[200].text is None and out[201].text == ""
+
+
+def test_lines_shared_by_unlike_texts_go_whatever_their_hash(spark):
+    """Of many shared lines, some hash lower than all other lines of their texts; near copies still count once."""
+    shared = [[f"{w} pages of this site {v}" for v in ("begin here", "end here")] for w in "abcdefghij"]
+    rows = [(100 * k + i, f"{top}\nonly text{k}x{i} has words{i}y{k} like these{k}z{i}\n{end}") for k, (top, end) in enumerate(shared) for i in range(9)]
+    copied = [f"line {w} of a longer text that has many versions" for w in "klmnopqrstuvwxyz"]
+    rows += [(5000 + i, "\n".join([*copied, f"version{i}"])) for i in range(30)]
+    out = {r.doc_id: r.n_dropped for r in drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out == {i: 2 if i < 5000 and i % 100 else 0 for i, _ in rows}
