@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -19,7 +20,7 @@ from dugout.llm.line_templates import drop_template_lines
 from dugout.llm.packing import pack_documents
 from dugout.llm.passages import remove_repeated_passages
 from dugout.llm.quality import score_quality
-from dugout.llm.scoring import score_documents
+from dugout.llm.scoring import ORDERS, SLOTS, _count_bits, _learn_weights, score_documents
 from dugout.llm.simhash import near_duplicates
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -200,6 +201,14 @@ def test_base_scores_and_held_out_spelling(documents, texts, empty):
     assert score_documents(empty).count() == 0
 
 
+def test_every_word_trains_the_mixing_weights():
+    rng = random.Random(2)
+    batches = [pa.RecordBatch.from_pydict({"word": ["".join(rng.choices(letters, k=6)) for _ in range(5000)]}) for letters in ("abcde", "vwxyz")]
+    counts = np.concatenate([np.frombuffer(x.as_py(), np.float32) for b in _count_bits(iter(batches)) for x in b["counts"]]).reshape(ORDERS, SLOTS, 2)
+    first, both = (_learn_weights(counts, iter(batches[:n])) for n in (1, 2))
+    assert not np.array_equal(first, both)
+
+
 def test_boilerplate_goes_but_copies_stay(spark):
     """Twelve unlike texts share a line with a varying number; another text has twelve copies."""
     rows = [(i, f"text number{i} says thing{i}x alone{i}\nPage {i} of the old site\nend{i}q is here now") for i in range(12)]
