@@ -1,10 +1,11 @@
 """Dropping boilerplate lines by a fixed-depth template tree.
 
 A line's place in the tree is its number of words and its first LEAD words, with
-words that hold digits generalised. Where a leaf recurs over enough unrelated
-documents, each further position either holds one word throughout or is a
-variable field. Leaves that are mostly fixed are templates, and the lines that
-fit them are dropped everywhere but in the first document.
+words that hold digits generalised. In a leaf, each further position either
+holds one word throughout or is a variable field. Lines are of one template if
+they are equal, if only their numbers differ, or if their leaf's further
+positions are mostly fixed and they fit them. Lines of a template that recurs
+over enough unrelated documents are dropped everywhere but in the first one.
 """
 
 from __future__ import annotations
@@ -20,13 +21,12 @@ from dugout.llm import words as W
 from dugout.session import scratch_path
 
 LEAD = 4
-MIN_WORDS = 3
 MIN_DOCUMENTS = 8
 """A template must occur in so many unrelated documents."""
 FIXED_SHARE = 0.9
 """A position is fixed if one word holds at least this share of the leaf's lines."""
 MIN_FIXED = 0.6
-"""A template has at least this share of fixed positions."""
+"""A template of unequal lines has at least this share of fixed positions, also among those after the first LEAD."""
 DRAWS = 16
 """Lines drawn from each text to compare it with others."""
 SAME_SHARE = 0.75
@@ -68,8 +68,23 @@ def _copies(texts: DataFrame) -> DataFrame:
     return pairs.join(known, "source").join(others, "family").where(same >= SAME_SHARE * DRAWS).groupBy("source").agg(F.min("family").alias("family"))
 
 
+def _fixed_words(members: DataFrame) -> DataFrame:
+    """(leaf, fixed) of the leaves whose lines mostly agree after their first LEAD words; fixed: (place, word)."""
+    longer = members.where(F.size("words") > LEAD)
+    sizes = longer.groupBy("leaf").agg(F.count("*").alias("n_lines"), F.first(F.size("words")).alias("n_words"))
+    further = F.size(F.filter("fixed", lambda f: f["place"] >= LEAD))
+    return (
+        longer.select("leaf", F.posexplode("words").alias("place", "word"))
+        .groupBy("leaf", "place", "word").agg(F.count("*").alias("n")).join(sizes, "leaf")
+        .where((F.col("n") >= FIXED_SHARE * F.col("n_lines")) & (F.col("word") != "<*>"))
+        .groupBy("leaf", "n_words").agg(F.collect_list(F.struct("place", "word")).alias("fixed"))
+        .where((F.size("fixed") >= MIN_FIXED * F.col("n_words")) & (further >= MIN_FIXED * (F.col("n_words") - LEAD)))
+        .select("leaf", "fixed")
+    )
+
+
 def find_template_lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, text_key, line, first_doc) of every line that fits a recurring template.
+    """(doc_id, text_key, line, first_doc) of every line that fits a recurring template, once for each.
 
     text_key is the hash of the text, line its number from 0, first_doc the
     smallest doc_id with the template.
@@ -80,27 +95,27 @@ def find_template_lines(documents: DataFrame) -> DataFrame:
     texts = texts.mapInArrow(_draw_lines, f"doc_id {id_type}, text_key long, text string, draws array<long>").withColumn("source", F.xxhash64("draws"))
     lines = (
         texts.select("doc_id", "text_key", "source", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-        .select("doc_id", "text_key", "source", "line", _words(F.col("content")).alias("words"))
-        .where(F.size("words") >= MIN_WORDS)
+        .select("doc_id", "text_key", "source", "line", F.xxhash64(F.trim("content")).alias("exact"), _words(F.col("content")).alias("words"))
+        .where(F.size("words") > 0)
         .withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, LEAD)))
     )
-    recurring = lambda rows, name: rows.select("leaf", name).distinct().groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_DOCUMENTS).select("leaf")
+    recurring = lines.select("leaf", "source").distinct().groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_DOCUMENTS)
     path = scratch_path(spark, "template-lines")
-    lines.join(recurring(lines, "source"), "leaf").write.parquet(path)
-    found = spark.read.parquet(path)
+    lines.join(recurring.select("leaf"), "leaf").write.parquet(path)
+    members = spark.read.parquet(path)
+    plain = F.size(F.filter("words", lambda w: w != "<*>"))
+    fits = F.forall("fixed", lambda f: F.get("words", f["place"]) == f["word"])
+    templates = F.array(F.col("exact"), F.when(plain >= MIN_FIXED * F.size("words"), F.xxhash64("words")), F.when(fits, F.col("leaf")))
+    fitting = members.join(_fixed_words(members), "leaf", "left").select("doc_id", "text_key", "source", "line", F.explode(F.array_compact(templates)).alias("template"))
     # Copies of one document count once, whichever lines they share with others.
-    families = found.select("leaf", "source").distinct().join(_copies(texts), "source", "left").withColumn("family", F.coalesce("family", "source"))
-    members = found.join(recurring(families, "family"), "leaf")
-    sizes = members.groupBy("leaf").agg(F.count("*").alias("n_lines"), F.min("doc_id").alias("first_doc"), F.first(F.size("words")).alias("n_words"))
-    fixed = (
-        members.select("leaf", F.posexplode("words").alias("place", "word"))
-        .groupBy("leaf", "place", "word").agg(F.count("*").alias("n")).join(sizes, "leaf")
-        .where((F.col("n") >= FIXED_SHARE * F.col("n_lines")) & (F.col("word") != "<*>"))
-        .groupBy("leaf", "n_words", "first_doc").agg(F.collect_list(F.struct("place", "word")).alias("fixed"))
-        .where(F.size("fixed") >= MIN_FIXED * F.col("n_words"))
+    kept = (
+        fitting.groupBy("template", "source").agg(F.min("doc_id").alias("first_doc"))
+        .join(_copies(texts), "source", "left")
+        .groupBy("template", F.coalesce("family", "source").alias("family")).agg(F.min("first_doc").alias("first_doc"))
+        .groupBy("template").agg(F.count("*").alias("n"), F.min("first_doc").alias("first_doc"))
+        .where(F.col("n") >= MIN_DOCUMENTS)
     )
-    fits = F.forall("fixed", lambda f: F.get("words", f["place"]) == f["word"])
-    return members.join(fixed, "leaf").where(fits).select("doc_id", "text_key", "line", "first_doc")
+    return fitting.join(kept, "template").select("doc_id", "text_key", "line", "first_doc")
 
 
 def drop_template_lines(documents: DataFrame) -> DataFrame:

@@ -226,3 +226,9 @@ def test_lines_shared_by_unlike_texts_go_whatever_their_hash(spark):
     rows += [(5000 + i, "\n".join([*copied, f"version{i}"])) for i in range(30)]
     out = {r.doc_id: r.n_dropped for r in drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert out == {i: 2 if i < 5000 and i % 100 else 0 for i, _ in rows}
+
+
+def test_short_lines_can_be_templates_but_a_common_beginning_is_none(spark):
+    rows = [(i, f"Share\nRead more\nat the end of {w}\nonly text{i} has words{i}y like these{i}z") for i, w in enumerate("abcdefghijkl")]
+    out = {r.doc_id: r.text for r in drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out == {i: text if i == 0 else text.removeprefix("Share\nRead more\n") for i, text in rows}
