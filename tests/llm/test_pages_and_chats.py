@@ -25,6 +25,16 @@ def test_lines_shared_with_the_nearest_page_go(spark):
     assert sum(got[i] == f"story {i}" for i in range(4)) >= 3
 
 
+@pytest.mark.parametrize("changed", [["now", "now"], ["first seen", "seen again"]])
+def test_versions_of_one_page_keep_their_text(spark, changed):
+    """Two copies or versions of a page lie next to each other; only what another page shares is template."""
+    page = lambda *body: "".join(f"<div>{x}</div>" for x in ("Welcome to the site", *body, "All rights reserved"))
+    story = ["The river rose again this week", "Two bridges had to be closed"]
+    rows = [(i, f"http://h/a/{i}", page(*story, x)) for i, x in enumerate(changed)] + [(9, "http://h/b", page("A new school opens", "It has ten rooms"))]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()}
+    assert got == {i: "\n".join([*story, x]) for i, x in enumerate(changed)} | {9: "A new school opens\nIt has ten rooms"}
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(1)
     for _ in range(200):
