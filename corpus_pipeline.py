@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dugout.llm.decontamination import drop_contaminated
+from dugout.llm.documents import document_key
 from dugout.llm.line_templates import drop_template_lines
 from dugout.llm.packing import pack_documents
 from dugout.llm.quality import score_quality
@@ -14,9 +16,10 @@ from dugout.session import scratch_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    kept = score_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Documents that pass the quality rules, also those without a doc_id."""
+    keyed = docs.withColumn("key", document_key())
+    scores = score_quality(keyed.select(F.col("key").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return keyed.join(scores.where("kept").select(F.col("doc_id").alias("key")), "key", "left_semi").drop("key")
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

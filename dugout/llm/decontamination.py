@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dugout.llm.documents import document_key
+
 WINDOW_WORDS = 10
 KEYS_AT_ONCE = 20_000
 """Window keys looked up at once, with about ten windows each; a larger benchmark takes several passes over the documents."""
@@ -94,8 +96,9 @@ def find_benchmark_hits(documents: DataFrame, benchmark: DataFrame, size: int =
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """The documents that share no window with the benchmark."""
-    hit = find_benchmark_hits(documents, benchmark, size).where("n_hit > 0").select("doc_id")
-    return documents.join(hit, documents["doc_id"].eqNullSafe(hit["doc_id"]), "left_anti")
+    keyed = documents.withColumn("key", document_key())
+    hits = find_benchmark_hits(keyed.select(F.col("key").alias("doc_id"), "text"), benchmark, size)
+    return keyed.join(hits.where("n_hit > 0").select(F.col("doc_id").alias("key")), "key", "left_anti").drop("key")
 
 
 def cut_hits(text: Column, hits: Column) -> Column:

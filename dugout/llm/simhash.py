@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout.llm import words as W
+from dugout.llm.documents import document_key
 from dugout.operators.components import connected_components
 from dugout.session import scratch_path
 
@@ -223,6 +224,12 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 3) -
 
 
 def keep_one_of_each(documents: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """The documents without those that are near-duplicates of one with a smaller doc_id."""
-    kept = near_duplicates(documents, shingle, distance).where("doc_id = component_id").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi")
+    """The documents without those that are near-duplicates of one with a smaller doc_id.
+
+    A document without a doc_id stays if no near-duplicate has one; of several such documents one stays.
+    """
+    keyed = documents.withColumn("key", document_key())
+    classes = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"), shingle, distance)
+    kept = classes.where("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    with_id, without = (keyed.where(c).join(kept, "key", "left_semi") for c in ("doc_id is not null", "doc_id is null"))
+    return with_id.unionByName(without.dropDuplicates(["key"])).drop("key")

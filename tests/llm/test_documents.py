@@ -13,6 +13,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_good
 from dugout.llm import token_files
 from dugout.llm.decontamination import cut_hits, drop_contaminated, find_benchmark_hits
 from dugout.llm.encoding import SPACED_WORDS, WORDS, PieceEncoder
@@ -21,7 +22,7 @@ from dugout.llm.packing import pack_documents
 from dugout.llm.passages import remove_repeated_passages
 from dugout.llm.quality import score_quality
 from dugout.llm.scoring import ORDERS, SLOTS, _count_bits, _learn_weights, score_documents
-from dugout.llm.simhash import near_duplicates
+from dugout.llm.simhash import keep_one_of_each, near_duplicates
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 SCHEMA = "doc_id long, text string, lang string, line string, key long"
@@ -232,3 +233,15 @@ def test_short_lines_can_be_templates_but_a_common_beginning_is_none(spark):
     rows = [(i, f"Share\nRead more\nat the end of {w}\nonly text{i} has words{i}y like these{i}z") for i, w in enumerate("abcdefghijkl")]
     out = {r.doc_id: r.text for r in drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert out == {i: text if i == 0 else text.removeprefix("Share\nRead more\n") for i, text in rows}
+
+
+def test_documents_without_an_id_are_judged_one_by_one(spark, tmp_path):
+    good, other, leak = (" ".join(f"{w}{i}" for i in range(30)) for w in ("good", "other", "leak"))
+    rows = [(1, good), (None, good), (None, other), (None, other), (None, leak), (None, "short")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    texts = lambda found: sorted((r.doc_id or 0, r.text) for r in found.collect())
+    assert texts(keep_good(spark, documents, str(tmp_path))) == sorted((i or 0, t) for i, t in rows if t != "short")
+    assert texts(keep_one_of_each(documents)) == sorted([(1, good), (0, other), (0, leak), (0, "short")])
+    benchmark = spark.createDataFrame([(1, leak)], "item_id long, text string")
+    assert texts(drop_contaminated(documents, benchmark)) == sorted((i or 0, t) for i, t in rows if t != leak)
