@@ -35,7 +35,7 @@ SAME_SHARE = 0.75
 
 def _words(line: Column) -> Column:
     """The line's words; those with a digit become <*>."""
-    general = F.regexp_replace(line, r"[^\s]*[0-9][^\s]*", "<*>")
+    general = F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*", "<*>")
     return F.array_remove(F.split(general, r"[\x20\x09-\x0D]+"), "")
 
 
