@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dugout.llm.decontamination import find_benchmark_hits
 from dugout.llm.line_templates import drop_template_lines
+from dugout.llm.minhash import similar_documents
 from dugout.llm.packing import pack_documents
 from dugout.llm.pages import extract_main_text
 from dugout.llm.passages import remove_repeated_passages
@@ -79,3 +80,8 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint and near-duplicate class of every document."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def similar_document_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents of 80 % similarity or more, by pairs of words, and the one to keep of each class."""
+    return similar_documents(_table(spark, folder, "documents"), shingle=2, percent=80)

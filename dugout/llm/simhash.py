@@ -28,6 +28,8 @@ HASH_SEED = 42
 FAN_OUT = 8
 """Children of a tree node."""
 QUERIES_AT_ONCE = 1 << 14
+SHINGLES_AT_ONCE = 1 << 16
+"""Shingles whose bits are unpacked at a time, which bounds the memory that long texts take."""
 
 
 def fingerprint_texts(data: np.ndarray, offsets: np.ndarray, shingle: int) -> np.ndarray:
@@ -55,15 +57,14 @@ def fingerprint_texts(data: np.ndarray, offsets: np.ndarray, shingle: int) -> np
     )
     order = np.argsort(text[head], kind="stable")
     owner, hashes = text[head][order], hashes[order]
-    out = np.zeros(n, np.uint64)
-    if len(owner):
-        begin = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
-        bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        ones = np.add.reduceat(bits, begin, axis=0, dtype=np.int64)
-        size = np.diff(np.append(begin, len(owner)))
-        majority = np.packbits(2 * ones > size[:, None], axis=1, bitorder="little")
-        out[owner[begin]] = majority.copy().view(np.uint64).ravel()
-    return out
+    ones = np.zeros((n, 64), np.int64)
+    for at in range(0, len(owner), SHINGLES_AT_ONCE):
+        mine = owner[at : at + SHINGLES_AT_ONCE]
+        begin = np.flatnonzero(np.concatenate(([True], mine[1:] != mine[:-1])))
+        bits = np.unpackbits(hashes[at : at + SHINGLES_AT_ONCE].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        ones[mine[begin]] += np.add.reduceat(bits, begin, axis=0, dtype=np.int64)
+    majority = np.packbits(2 * ones > np.bincount(owner, minlength=n)[:, None], axis=1, bitorder="little")
+    return majority.view(np.uint64).ravel()
 
 
 def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
