@@ -14,6 +14,7 @@ from dugout.llm.packing import pack_documents
 from dugout.llm.pages import extract_main_text
 from dugout.llm.passages import remove_repeated_passages
 from dugout.llm.quality import score_quality
+from dugout.llm.ranking import rank_documents
 from dugout.llm.scoring import score_documents
 from dugout.llm.simhash import near_duplicates
 from dugout.llm.token_files import read_corpus, write_token_files
@@ -85,3 +86,8 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def similar_document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Documents of 80 % similarity or more, by pairs of words, and the one to keep of each class."""
     return similar_documents(_table(spark, folder, "documents"), shingle=2, percent=80)
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), top=20)
