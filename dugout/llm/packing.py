@@ -94,8 +94,15 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int, end
     """Every document's pieces with their place in training sequences.
 
     payload is a column of the result made from the piece's ids, as SQL: the
-    ids themselves, or a digest where only that is needed.
+    ids themselves, or a digest where only that is needed. Ids are joined to the
+    places afterwards, so that no group of pieces holds them all at once.
     """
     path = scratch_path(documents.sparkSession, "pieces")
-    encode_pieces(documents, tokenizer_file, capacity, end_id).selectExpr("doc_id", "piece", "start", "length", payload).write.parquet(path)
-    return pack(documents.sparkSession.read.parquet(path), capacity)
+    pieces = encode_pieces(documents, tokenizer_file, capacity, end_id).selectExpr("doc_id", "piece", "start", "length", payload)
+    if payload != "ids":
+        pieces.write.parquet(path)
+        return pack(documents.sparkSession.read.parquet(path), capacity)
+    pieces.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    stored = documents.sparkSession.read.parquet(path)
+    placed = pack(stored.drop("ids"), capacity)
+    return placed.join(stored.select("row", "ids"), "row").select("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
