@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dugout.operators.append import split_decided
 from dugout.operators.checks import assert_no_duplicates, assert_required
 from dugout.operators.facts_io import write_fact
-from dugout.plans import approx, facts, ingest, load, models, quality, ratings, reports
+from dugout.plans import approx, corrections, facts, forecast, history, ingest, load, models, quality, ratings, refresh, reports
 from dugout.schemas import KEYS, MAX_LENGTH, REQUIRED
 from dugout.sources import feeds
 from dugout.session import scratch_path
@@ -456,3 +456,48 @@ def next_game_hit_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def strikeout_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
     return models.strikeout_projection(t.pitching_log, t.games)
+
+
+# ---- corrections and history ----
+
+def _with_facts(spark: SparkSession, tables_dir: str) -> Warehouse:
+    """A new warehouse holding the stored tables and both facts built from them."""
+    wh = loaded_warehouse(spark, tables_dir)
+    for fact, log in refresh.LOGS.items():
+        write_fact(wh, fact, refresh.BUILDERS[fact](wh.read(log), wh.read("games")))
+    return wh
+
+
+def restate_game_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correct the stored logs from the landed box scores; returns every altered row."""
+    t = TableSet(spark, tables_dir)
+    return corrections.restate_game_logs(_with_facts(spark, tables_dir), t.schedule_feed, t.boxscore_feed, feed_load_date(t))
+
+
+def player_profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.player_profile_history(TableSet(spark, tables_dir).profile_feed)
+
+
+def batting_by_side(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return history.batting_by_side(t.batting_log, t.games, t.profile_feed)
+
+
+def season_win_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return forecast.season_win_forecast(t.games, t.schedule_feed)
+
+
+def rebuild_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All nine tables filled from the landed feeds alone; returns a summary of each."""
+    t = TableSet(spark, tables_dir)
+    return load.rebuild_warehouse(new_warehouse(spark), t.schedule_feed, t.boxscore_feed, t.profile_feed, feed_load_date(t))
+
+
+def load_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every landed date on top of the stored tables and sum up what each date refused."""
+    t = TableSet(spark, tables_dir)
+    start, end = feed_dates(t)
+    wh = loaded_warehouse(spark, tables_dir)
+    load.backfill(wh, t.schedule_feed, t.boxscore_feed, t.profile_feed, start, end, end)
+    return load.reject_summary(wh.read("rejects"))

@@ -55,3 +55,16 @@ def assert_required(df: DataFrame, keys: list[str], required: list[str], max_len
     bad = required_violations(df, keys, required, max_length).limit(5).collect()
     if bad:
         raise ValueError(f"{table}: rule violations {[tuple(r) for r in bad]}")
+
+
+def assert_sound(df: DataFrame, keys: list[str], required: list[str], max_length: dict[str, int], table: str) -> None:
+    """Raise before a write when `df` repeats a key value or breaks a rule; one pass over sound data."""
+    broken = F.lit(False)
+    for c in required:
+        broken = broken | F.col(c).isNull()
+    for c, n in max_length.items():
+        broken = broken | F.coalesce(F.length(F.col(c)) > n, F.lit(False))
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.max(broken).alias("broken"))
+    if not per_key.where("n > 1 or broken").isEmpty():
+        assert_no_duplicates(df, keys, table)
+        assert_required(df, keys, required, max_length, table)

@@ -1,10 +1,17 @@
 """Warehouse tables stored as versioned Parquet folders under one root.
 
-Dimensions are rewritten whole; logs and facts are stored one folder per
-season. Parquet has no MERGE or DELETE, so every keyed change is computed as a
-new DataFrame and then written. Replacing a table writes a new version folder,
-which counts once Spark has marked it complete (`_SUCCESS`), so a stopped write
-leaves the old version in place and a plan may read the table it replaces.
+Parquet has no MERGE or DELETE, so every keyed change is computed as a new
+DataFrame and then written. Each write makes one new folder of the table:
+
+* `version-<n>-table` replaces all rows;
+* `version-<n>-seasons` replaces the seasons it holds, also with nothing;
+* `version-<n>-rows` adds rows.
+
+A folder counts once Spark has marked it complete (`_SUCCESS`), so a write that
+stops at any moment changes nothing, and a plan may read the table it replaces.
+A marker file withdraws a folder again, which brings the rows before it back.
+Logs and facts are stored by season inside these folders. A table has one writer
+at a time.
 """
 
 from __future__ import annotations
@@ -12,13 +19,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from dugout.functions.parse import season_of
 from dugout.schemas import SEASON_PARTITIONED, TABLES
 
 # Sort order of files inside a season folder. Logs are sorted by game, so
-# the append's clash check (a range filter on game ids) skips row groups;
+# the append's clash check (a filter on game ids) skips row groups;
 # facts by player, for player-scoped reads.
 LOGS = ("batting_log", "pitching_log")
 LOG_ORDER = ("game_id", "player_id")
@@ -27,7 +34,8 @@ FACT_ORDER = ("player_id", "game_date")
 # Game types seeded into the game_types table: id and name.
 GAME_TYPE_ROWS = [(1, "Regular Season"), (2, "Postseason"), (4, "Spring Training")]
 
-VERSION = "version-"
+WHOLE, SEASONS, ROWS = "table", "seasons", "rows"
+WITHDRAWN = "_WITHDRAWN"
 
 
 class Warehouse:
@@ -36,7 +44,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._written: dict[str, list[str]] = {}
+        self._written: dict[str, set[str]] = {}
+        self._pinned: dict[str, set[str]] = {}
 
     def _fs(self, path: str):
         hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -46,127 +55,127 @@ class Warehouse:
         fs, hpath = self._fs(path)
         return bool(fs.exists(hpath))
 
-    def _versions(self, name: str) -> list[str]:
-        """Names of the version folders of a table, complete or not, oldest first."""
-        fs, hpath = self._fs(f"{self.root}/{name}")
-        if not fs.exists(hpath):
-            return []
-        return sorted(n for n in (s.getPath().getName() for s in fs.listStatus(hpath)) if n.startswith(VERSION))
+    def _versions(self, name: str) -> dict[str, set[str]]:
+        """What lies in each version folder of a table, complete or not, oldest first."""
+        fs, hpath = self._fs(f"{self.root}/{name}/version-*")
+        found: dict[str, set[str]] = {s.getPath().getName(): set() for s in fs.globStatus(hpath) or []}
+        fs, hpath = self._fs(f"{self.root}/{name}/version-*/*")
+        for status in fs.globStatus(hpath) or []:
+            found[status.getPath().getParent().getName()].add(status.getPath().getName())
+        return dict(sorted(found.items()))
 
-    def version(self, name: str) -> str | None:
-        """The current version of a table: the newest complete one, None if never written."""
-        for v in reversed(self._versions(name)):
-            if self._folder_exists(f"{self.root}/{name}/{v}/_SUCCESS"):
-                return v
-        return None
-
-    def _new_version(self, name: str) -> str:
-        versions = self._versions(name)
-        number = int(versions[-1].removeprefix(VERSION)) + 1 if versions else 1
-        return f"{VERSION}{number:09d}"
+    def _complete(self, name: str) -> dict[str, set[str]]:
+        return {v: inside for v, inside in self._versions(name).items() if "_SUCCESS" in inside and WITHDRAWN not in inside}
 
-    def path(self, name: str) -> str:
-        """The folder of the table's current version, or of its first one."""
-        return f"{self.root}/{name}/{self.version(name) or self._new_version(name)}"
+    def version(self, name: str) -> str | None:
+        """The newest complete write of a table, None if never written."""
+        return max(self._complete(name), default=None)
 
     def exists(self, name: str) -> bool:
         return self.version(name) is not None
 
-    def read(self, name: str, seasons: list[int] | None = None) -> DataFrame:
+    def _folders(self, name: str, upto: str | None = None) -> dict[str, list[str]]:
+        """The folders that hold the current rows, by season folder ('' for a table without seasons)."""
+        current: dict[str, list[str]] = {}
+        for version, inside in self._complete(name).items():
+            if upto is not None and version > upto:
+                break
+            kind = version.rsplit("-", 1)[1]
+            if kind == WHOLE:
+                current = {}
+            for part in sorted(i for i in inside if i.startswith("year=")) if name in SEASON_PARTITIONED else [""]:
+                current[part] = [*(current.get(part, []) if kind == ROWS else []), f"{version}/{part}".rstrip("/")]
+        return current
+
+    def read(self, name: str, seasons: list[int] | None = None, version: str | None = None) -> DataFrame:
         """Read a table in its declared column order (empty if never written).
 
-        `seasons` limits a log or fact to those season folders; the others are
-        not listed by the scan.
+        `seasons` limits a log or fact to those seasons, whose folders alone are
+        listed and read. `version` gives the rows as they stood after that write.
         """
-        return self._read_version(name, self.version(name), seasons)
-
-    def _read_version(self, name: str, version: str | None, seasons: list[int] | None = None) -> DataFrame:
         schema = TABLES.get(name)
-        if version is None:
-            if schema is None:
+        folders = self._folders(name, version)
+        if seasons is not None:
+            folders = {part: f for part, f in folders.items() if part in {f"year={s}" for s in seasons}}
+        paths = [f"{self.root}/{name}/{folder}" for part in folders.values() for folder in part]
+        if schema is None:
+            if not paths:
                 raise FileNotFoundError(f"{self.root}/{name}")
+            return self.spark.read.parquet(*paths)
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        path = f"{self.root}/{name}/{version}"
-        if schema is None:
-            return self.spark.read.parquet(path)
-        stored = schema
-        if name in SEASON_PARTITIONED and "season" not in schema.fieldNames():
-            stored = StructType(schema.fields + [StructField("season", IntegerType(), True)])
         # An explicit schema skips footer inference and reads an empty table.
-        df = self.spark.read.schema(stored).parquet(path)
-        if seasons is not None:
-            df = df.where(F.col("season").isin(seasons))
-        return df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _prepare(self, name: str, df: DataFrame) -> DataFrame:
         schema = TABLES.get(name)
         if schema is not None:
             df = df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
         if name in SEASON_PARTITIONED:
-            # Range partitioning on (season, player) spreads a season over many
-            # tasks (a season is a quarter of a log) while each task writes
-            # few season folders, with files sorted by player for row-group
-            # skipping on player filters.
-            df = df.withColumn("season", season_of("game_date"))
+            # Range partitioning on (year, game or player) spreads a season over
+            # many tasks while each task writes few season folders, with sorted
+            # files for row-group skipping.
+            df = df.withColumn("year", season_of("game_date"))
             order = LOG_ORDER if name in LOGS else FACT_ORDER
-            df = df.repartitionByRange("season", order[0]).sortWithinPartitions("season", *order)
+            df = df.repartitionByRange("year", order[0]).sortWithinPartitions("year", *order)
         return df
 
-    def overwrite(self, name: str, df: DataFrame) -> None:
-        """Replace a whole table with `df`, which may be computed from the table itself.
-
-        The version before stays readable, for plans that still use it and for
-        `restore`; older ones that this object wrote are removed.
-        """
-        path = f"{self.root}/{name}/{self._new_version(name)}"
-        writer = self._prepare(name, df).write
+    def _write(self, name: str, df: DataFrame, kind: str, seasons: list[int] | None = None) -> None:
+        before = {f.split("/")[0] for part in self._folders(name).values() for f in part}
+        number = max((int(v.split("-")[1]) for v in self._versions(name)), default=0) + 1
+        version = f"version-{number:09d}-{kind}"
+        path = f"{self.root}/{name}/{version}"
+        for season in seasons or []:
+            # A season that gets no rows is replaced too.
+            fs, marker = self._fs(f"{path}/year={season}/_REPLACED")
+            fs.create(marker).close()
+        writer = self._prepare(name, df).write.mode("append")
         if name in SEASON_PARTITIONED:
-            writer = writer.partitionBy("season")
+            writer = writer.partitionBy("year")
+        if name in LOGS:
+            # Lets the check for stored keys skip row groups whose range covers a game that they don't hold.
+            writer = writer.option("parquet.bloom.filter.enabled#game_id", "true").option("parquet.bloom.filter.expected.ndv#game_id", "100000")
         writer.parquet(path)
-        written = self._written.setdefault(name, [])
-        written.append(path)
-        while len(written) > 2:
-            fs, hpath = self._fs(written.pop(0))
+        self._clean(name, before)
+        self._written.setdefault(name, set()).add(version)
+
+    def _clean(self, name: str, before: set[str]) -> None:
+        """Remove folders that this object wrote and that neither the table, its state before, nor a snapshot needs."""
+        now = {f.split("/")[0] for part in self._folders(name).values() for f in part}
+        own = self._written.get(name, set())
+        for version in own - now - before - self._pinned.get(name, set()):
+            fs, hpath = self._fs(f"{self.root}/{name}/{version}")
             fs.delete(hpath, True)
+            own.remove(version)
 
-    def restore(self, name: str, version: str | None) -> None:
-        """Make the rows of an earlier version current again (None: no rows)."""
-        if version != self.version(name):
-            self.overwrite(name, self._read_version(name, version))
+    def overwrite(self, name: str, df: DataFrame) -> None:
+        """Replace a whole table with `df`, which may be computed from the table itself."""
+        self._write(name, df, WHOLE)
 
     def overwrite_seasons(self, name: str, df: DataFrame, seasons: list[int]) -> None:
-        """Replace the given seasons by the rows of `df`, a materialised DataFrame.
-
-        Dynamic partition overwrite leaves a season alone when the new data has
-        no row for it, so such a season is rewritten as empty explicitly.
-        """
-        if not self.exists(name):
-            self.overwrite(name, df)
-            return
-        self._prepare(name, df).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("season").parquet(self.path(name))
-        written = {r.season for r in df.select(season_of("game_date").alias("season")).distinct().collect()}
-        for season in set(seasons) - written:
-            self._clear_season(name, season)
-
-    def _clear_season(self, name: str, season: int) -> None:
-        folder = f"{self.path(name)}/season={season}"
-        if self._folder_exists(folder):
-            # An empty dynamic overwrite does nothing, so the emptied season's
-            # folder is replaced by an empty file set of the right schema.
-            self.spark.createDataFrame([], TABLES[name]).write.mode("overwrite").parquet(folder)
+        """Replace the given seasons, all at once, by the rows of `df`, which has rows of these seasons only."""
+        self._write(name, df, SEASONS, seasons)
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Append rows to a log table."""
-        writer = self._prepare(name, df).write.mode("append")
-        if name in SEASON_PARTITIONED:
-            writer = writer.partitionBy("season")
-        writer.parquet(self.path(name))
+        """Add rows to a table."""
+        self._write(name, df, ROWS)
 
     def write_other(self, name: str, df: DataFrame) -> None:
-        """Append to an auxiliary table (rejects, progress) as it is."""
-        df.write.mode("append").parquet(self.path(name))
+        """Add rows to an auxiliary table (rejects, progress) as they are."""
+        self._write(name, df, ROWS)
+
+    def snapshot(self, names: tuple[str, ...]) -> dict[str, str | None]:
+        """The current version of each table, which stays available to `restore` and `read`."""
+        for name in names:
+            self._pinned.setdefault(name, set()).update(f.split("/")[0] for part in self._folders(name).values() for f in part)
+        return {name: self.version(name) for name in names}
+
+    def restore(self, name: str, version: str | None) -> None:
+        """Bring back the rows as they stood after `version` (None: no rows) by withdrawing later writes, newest first."""
+        for later in reversed(self._complete(name)):
+            if version is None or later > version:
+                fs, marker = self._fs(f"{self.root}/{name}/{later}/{WITHDRAWN}")
+                fs.create(marker).close()
 
     def record_batch(self, name: str, df: DataFrame, batch_id: int) -> DataFrame:
         """Write what a micro-batch produced, once, and return what is recorded.

@@ -4,11 +4,14 @@ import contextlib
 import io
 import os
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
 from dugout import jobs
-from dugout.plans import facts, reports
+from dugout.operators.append import between_groups
+from dugout.plans import facts, ingest, reports
 from dugout.sources.tables import TableSet
 from dugout.sources.warehouse import Warehouse
 
@@ -46,16 +49,14 @@ def test_fact_window_is_partitioned_with_one_exchange_for_it(spark):
     assert "SinglePartition" not in text
 
 
-def test_season_filter_prunes_partitions_and_columns(spark, tmp_path):
+def test_a_season_read_lists_its_folders_and_reads_needed_columns(spark, tmp_path):
     t = TableSet(spark, small())
     wh = Warehouse(spark, str(tmp_path / "wh"))
     wh.overwrite("batting_log", t.batting_log)
-    df = wh.read("batting_log").where(F.year("game_date") == 2024)
-    pruned = spark.read.parquet(wh.path("batting_log")).where(F.col("season") == 2024).select("player_id", "hits")
-    text = plan_text(pruned)
-    assert "PartitionFilters: [isnotnull(season" in text and "(season" in text
-    assert "ReadSchema: struct<player_id:bigint,hits:int>" in text
-    assert df.count() == pruned.count()
+    season = wh.read("batting_log", [2024]).select("player_id", "hits")
+    assert "ReadSchema: struct<player_id:bigint,hits:int>" in plan_text(season)
+    assert season.inputFiles() and all("/year=2024/" in f for f in season.inputFiles())
+    assert season.count() == t.batting_log.where(F.year("game_date") == 2024).count()
 
 
 def test_season_totals_read_only_needed_columns(spark):
@@ -70,21 +71,32 @@ def test_leaders_limit_rows_before_the_season_shuffle(spark):
     assert "WindowGroupLimit" in text
 
 
-def test_append_pushes_the_range_of_batch_games_to_the_log_scan(spark, tmp_path):
-    from dugout.plans import ingest
-
-    t = TableSet(spark, small())
+@pytest.mark.parametrize("games, pushed", [(4, "In(game_id, ["), (30, "LessThanOrEqual(game_id,")])
+def test_append_pushes_the_batch_games_to_the_log_scan(spark, tmp_path, games, pushed):
+    log = TableSet(spark, small()).batting_log
     wh = Warehouse(spark, str(tmp_path / "wh"))
-    wh.overwrite("batting_log", t.batting_log)
-    day = t.schedule_feed.groupBy("game_date").count().orderBy(F.desc("count"), "game_date").first().game_date
-    games, _ = ingest.load_games(t.schedule_feed.where(F.col("game_date") == day))
-    lines, _ = ingest.load_batting_lines(t.boxscore_feed, games)
-    decided = ingest.decide_lines(wh.read("batting_log"), lines.checkpoint())
+    wh.overwrite("batting_log", log)
+    lines = log.join(log.select("game_id").distinct().orderBy("game_id").limit(games), "game_id", "left_semi").checkpoint()
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        decided.explain("formatted")
-    scans = [
-        line for line in buf.getvalue().splitlines()
-        if "PushedFilters" in line and "GreaterThanOrEqual(game_id" in line and "LessThanOrEqual(game_id" in line
-    ]
-    assert scans
+        ingest.decide_lines(wh.read("batting_log"), lines).explain("formatted")
+    assert [line for line in buf.getvalue().splitlines() if "PushedFilters" in line and pushed in line]
+
+
+def test_a_batch_of_an_old_and_a_new_game_skips_the_games_between(spark, tmp_path):
+    log = TableSet(spark, small()).batting_log
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    spark.conf.set("parquet.block.row.count.limit", "100")
+    try:
+        wh.overwrite("batting_log", log.where("year(game_date) = 2024"))
+    finally:
+        spark.conf.unset("parquet.block.row.count.limit")
+    low, high = wh.read("batting_log").agg(F.min("game_id"), F.max("game_id")).first()
+    batch = spark.createDataFrame([(low,), (high + 1,)], "game_id long")
+    scanned = between_groups(wh.read("batting_log"), batch, "game_id")
+    assert scanned.count() == wh.read("batting_log").where(F.col("game_id") == low).count()
+    files = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in wh.read("batting_log").inputFiles()]
+    groups = [m.row_group(i) for m in files for i in range(m.num_row_groups)]
+    column = [c for c in range(groups[0].num_columns) if groups[0].column(c).path_in_schema == "game_id"][0]
+    holding = [g for g in groups if g.column(column).statistics.min <= low <= g.column(column).statistics.max]
+    assert len(holding) < len(groups) / 4

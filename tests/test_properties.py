@@ -78,9 +78,8 @@ def test_resume_equals_uninterrupted(spark, tmp_path):
     stopped = _wh(spark, tmp_path / "stopped", stored(spark))
     load.backfill(stopped, sched, box, prof, d1, d1, d2)
     partial = load.plan_load(stopped, sched, box, prof, d2, d2, d2)
-    appended = partial.batting_log.checkpoint()
-    load.write_pending(stopped, appended, partial.pitching_log)
-    stopped.append("batting_log", appended)
+    load.record_start(stopped, d2, d2)
+    stopped.append("batting_log", partial.batting_log)
     status = {r.run_date: (r.status, r.games) for r in load.resume_backfill(stopped, sched, box, prof, d1, d2, d2).collect()}
     assert status == {d1: ("done_before", 0), d2: ("loaded", 1)}
     for name in TABLES:

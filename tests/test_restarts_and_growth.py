@@ -1,6 +1,8 @@
 """Stopped streams, long chains and single seasons, which must not change a result."""
 
 import datetime as dt
+import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from dugout.plans import load
 from dugout.plans.models import _split
 from dugout.schemas import REJECTS, TABLES
 from dugout.session import scratch_path
-from dugout.sources.warehouse import Warehouse
+from dugout.sources.warehouse import Warehouse, seed_game_types
 from dugout.streaming.loads import boxscores_to_log_batch, log_to_fact_batch, profiles_to_players_batch, schedule_to_games_batch
 from feeds_builder import T0, batter, boxscore, frames, listing, profile
 
@@ -105,23 +107,112 @@ def test_a_schedule_batch_stopped_at_any_write_is_completed_by_its_replay(spark,
     assert warehouse.read_batches("rejects_schedule", REJECTS).count() == 1
 
 
-@pytest.mark.parametrize("step", [6, 9])
-def test_a_backfill_stopped_at_any_write_resumes_to_the_same_tables(spark, warehouse, monkeypatch, step):
+def stop_inside(warehouse, monkeypatch, step):
+    """Let write number `step` stop after its files are stored and before Spark marks them complete."""
+    count = 0
+
+    def stop(name, before):
+        nonlocal count
+        count += 1
+        if count == step:
+            newest = max((Path(warehouse.root.removeprefix("file:")) / name).glob("version-*"))
+            (newest / "_SUCCESS").unlink()
+            raise Stopped
+
+    monkeypatch.setattr(warehouse, "_clean", stop)
+
+
+def rows(table):
+    return sorted(map(str, table.collect()))
+
+
+@pytest.mark.parametrize("kind", ["overwrite", "overwrite_seasons", "append"])
+def test_a_write_stopped_inside_leaves_the_old_rows(spark, warehouse, monkeypatch, kind):
+    # Games and hits made up for the test.
+    lines = lambda *rows: spark.createDataFrame([(p, dt.date(y, 5, 1), g, 1, 2, 1, h) for p, y, g, h in rows], "player_id long, game_date date, game_id long, team_id long, opposing_team_id long, is_home int, hits int").select(
+        *[F.col(f.name) if f.name in ("player_id", "game_date", "game_id", "team_id", "opposing_team_id", "is_home", "hits") else F.lit(None).cast(f.dataType).alias(f.name) for f in TABLES["batting_log"].fields]
+    )
+    hits = lambda: sorted((r.game_id, r.hits) for r in warehouse.read("batting_log").collect())
+    warehouse.overwrite("batting_log", lines((1, 2023, 1, 1), (1, 2024, 2, 1), (1, 2025, 3, 1)))
+    before = warehouse.read("batting_log")
+    write = lambda: getattr(warehouse, kind)("batting_log", lines((1, 2024, 2, 9)), *([[2024, 2025]] if kind == "overwrite_seasons" else []))
+    with monkeypatch.context() as patch:
+        stop_inside(warehouse, patch, 1)
+        with pytest.raises(Stopped):
+            write()
+    assert hits() == [(1, 1), (2, 1), (3, 1)]
+    version = warehouse.snapshot(("batting_log",))["batting_log"]
+    write()
+    assert hits() == {"overwrite": [(2, 9)], "overwrite_seasons": [(1, 1), (2, 9)], "append": [(1, 1), (2, 1), (2, 9), (3, 1)]}[kind]
+    assert before.count() == 3
+    warehouse.restore("batting_log", version)
+    assert hits() == [(1, 1), (2, 1), (3, 1)]
+
+
+@pytest.fixture(scope="module")
+def two_days(spark):
+    """Feeds of two dates, the tables before them, and what whole loads of one and of both dates give."""
     first, last = dt.date(2025, 7, 4), dt.date(2025, 7, 5)
     feeds = frames(
         spark,
-        [listing(1, str(first), home=(1, "Club One")), listing(2, str(last), home=(1, "Club Uno"))],
-        [boxscore(1, home_bat=[batter(11)]), boxscore(2, home_bat=[batter(12)])],
+        [listing(1, str(first), home=(1, "Club One")), listing(2, str(last), home=(1, "Club Uno")), listing(3, str(last), game_type="E")],
+        [boxscore(1, home_bat=[batter(11)]), boxscore(2, home_bat=[batter(12), batter(13, ab="x")]), boxscore(3)],
         [profile(11, team="Club Old"), profile(12, team="Club Uno")],
     )
-    whole = Warehouse(spark, scratch_path(spark, "whole"))
-    for wh in (whole, warehouse):
+
+    def new(label):
+        wh = Warehouse(spark, scratch_path(spark, label))
         wh.overwrite("teams", spark.createDataFrame([(1, "Club Old", None), (5, "Club Uno", None)], TABLES["teams"]))
-    load.backfill(whole, *feeds, first, last, last)
+        return wh
+
+    whole = {}
+    for end in (first, last):
+        wh = new("whole")
+        load.backfill(wh, *feeds, first, end, last)
+        whole[end] = {name: rows(wh.read(name)) for name in (*TABLES, "rejects") if name != "rejects" or wh.exists(name)}
+    return first, last, feeds, new, whole
+
+
+def test_a_load_stopped_inside_any_write_is_undone(spark, monkeypatch, two_days, tmp_path):
+    first, last, feeds, new, _ = two_days
+    warehouse = new("undone")
+    warehouse.overwrite("game_types", seed_game_types(spark))
+    old = {name: rows(warehouse.read(name)) for name in TABLES}
+    root, written = Path(warehouse.root.removeprefix("file:")), []
+    monkeypatch.setattr(warehouse, "_clean", lambda name, before: written.append(max((root / name).glob("version-*")).relative_to(root)))
+    load.backfill(warehouse, *feeds, first, last, last)
+    assert len(written) == 11  # the load's start, four dimensions, two logs, rejects, two facts, progress
+    for step in range(len(written)):
+        copy = tmp_path / str(step)
+        shutil.copytree(root, copy)
+        for unfinished in written[step:]:
+            (copy / unfinished / "_SUCCESS").unlink()
+        stopped = Warehouse(spark, str(copy))
+        load.discard_unfinished(stopped)
+        assert {name: rows(stopped.read(name)) for name in TABLES} == old, written[step]
+        assert not stopped.exists("rejects") and not stopped.exists(load.PROGRESS)
+
+
+# The sixth write stores the players, the eleventh a fact.
+@pytest.mark.parametrize("step", [6, 11])
+def test_a_backfill_stopped_inside_a_write_resumes_to_the_same_tables(monkeypatch, two_days, step):
+    first, last, feeds, new, whole = two_days
+    warehouse = new("stopped")
     with monkeypatch.context() as patch:
-        stop_at(warehouse, patch, step)
+        stop_inside(warehouse, patch, step)
         with pytest.raises(Stopped):
             load.backfill(warehouse, *feeds, first, last, last)
     load.resume_backfill(warehouse, *feeds, first, last, last)
-    for name in TABLES:
-        assert sorted(map(str, warehouse.read(name).collect())) == sorted(map(str, whole.read(name).collect())), name
+    assert {name: rows(warehouse.read(name)) for name in whole[last]} == whole[last]
+
+
+@pytest.mark.parametrize("together", [True, False])
+def test_rolled_back_loads_leave_no_trace(two_days, together):
+    first, last, feeds, new, whole = two_days
+    warehouse = new("rolled-back")
+    for start, end in [(first, last)] if together else [(last, last), (first, first)]:
+        load.backfill(warehouse, *feeds, start, end, last)
+    for _ in range(2):
+        load.roll_back_loads(warehouse, *feeds, last, last)
+        assert {name: rows(warehouse.read(name)) for name in TABLES} == {name: whole[first][name] for name in TABLES}
+        assert not warehouse.exists("rejects") or "2025, 7, 5" not in str(rows(warehouse.read("rejects")))
