@@ -445,7 +445,8 @@ def team_run_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- models ----
 
 def home_win_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.home_win_model(TableSet(spark, tables_dir).games)
+    t = TableSet(spark, tables_dir)
+    return models.home_win_model(t.games, t.batting_log, t.pitching_log)
 
 
 def next_game_hit_model(spark: SparkSession, tables_dir: str) -> DataFrame:

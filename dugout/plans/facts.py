@@ -35,34 +35,46 @@ def counted_lines(log: DataFrame, games: DataFrame, scope: DataFrame | None = No
     return lines
 
 
+def _continued(lines: DataFrame, keys: list[str], measures: dict[str, Column], since: DataFrame | None) -> DataFrame:
+    """Running totals of lines, continued from the fact rows `since`, one per key and older than its lines."""
+    measures = measures | {"games_played": F.col("games_played")}
+    lines = lines.withColumn("games_played", F.lit(1))
+    if since is None:
+        return running_totals(lines, keys, "game_date", measures)
+    used = [*keys, "game_date", *measures]
+    totals = running_totals(lines.select(used).unionByName(since.select(used)), keys, "game_date", measures)
+    return totals.join(since.select(*keys, "game_date"), [*keys, "game_date"], "left_anti")
+
+
 def _ints(names: list[str]) -> list[Column]:
     return [F.col(n).cast("int").alias(n) for n in names]
 
 
 def batting_to_date(
-    log: DataFrame, games: DataFrame, formula: str = "warehouse", scope: DataFrame | None = None
+    log: DataFrame, games: DataFrame, formula: str = "warehouse", scope: DataFrame | None = None, since: DataFrame | None = None
 ) -> DataFrame:
-    """The batting fact: running season totals and rates per player and date."""
+    """The batting fact: running season totals and rates per player and date.
+
+    `since` holds stored fact rows to continue from: the result is then only the
+    rows that the lines of `log`, all of later dates, add to them.
+    """
     lines = counted_lines(log, games, scope)
-    totals = running_totals(
-        lines,
-        ["player_id", "season"],
-        "game_date",
-        {m: F.col(m) for m in BATTING_TOTALS},
-        count_as="games_played",
-    )
+    totals = _continued(lines, ["player_id", "season"], {m: F.col(m) for m in BATTING_TOTALS}, since)
     typed = totals.select("player_id", "season", "game_date", *_ints(["games_played", *BATTING_TOTALS]))
     return typed.select("*", *batting_rates(formula))
 
 
 def pitching_to_date(
-    log: DataFrame, games: DataFrame, formula: str = "warehouse", scope: DataFrame | None = None
+    log: DataFrame, games: DataFrame, formula: str = "warehouse", scope: DataFrame | None = None, since: DataFrame | None = None
 ) -> DataFrame:
     """The pitching fact: running season totals and rates per pitcher and date.
 
     `warehouse` sums innings as the stored numbers (5.2 + 1.2 = 6.4), exactly,
     in one-decimal arithmetic; `standard` sums outs and divides by three.
+    `since` is as in `batting_to_date`, for `warehouse` only.
     """
+    if since is not None and formula != "warehouse":
+        raise ValueError("stored rows can be continued with the warehouse formulas only")
     lines = counted_lines(log, games, scope)
     measures = {m: F.col(m) for m in PITCHING_TOTALS}
     if formula == "warehouse":
@@ -71,7 +83,7 @@ def pitching_to_date(
         measures["outs"] = outs_from_ip(F.col("ip"))
     else:
         raise ValueError(f"unknown formula {formula!r}")
-    totals = running_totals(lines, ["player_id", "season"], "game_date", measures, count_as="games_played")
+    totals = _continued(lines, ["player_id", "season"], measures, since)
     ip = F.col("ip").cast("double") if formula == "warehouse" else F.col("outs") / F.lit(3.0)
     typed = totals.select(
         "player_id",

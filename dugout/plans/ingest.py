@@ -263,14 +263,15 @@ def _lines(
     box: DataFrame, context: DataFrame, kind: str, keep_date: bool = False, every_fetch: bool = False,
     split: bool = True,
 ):
+    lists = ["home_batters", "away_batters"] if kind == "batting" else ["home_pitchers", "away_pitchers"]
+    box = box.select("game_id", "loaded_at", *lists)
     # Identical repeats of a fetch count once; different ones stay apart even if they share a time.
     latest = box.distinct().withColumn("fetch", F.xxhash64(*box.columns)) if every_fetch else latest_boxscores(box)
     if kind == "batting":
-        raw = _with_context(_side_lines(latest, "home_batters", "away_batters"), context)
-        counts, schema = BATTER_COUNTS, BATTING_LOG
+        counts = BATTER_COUNTS
     else:
-        raw = _with_context(_side_lines(latest, "home_pitchers", "away_pitchers"), context)
-        counts, schema = PITCHER_COUNTS, PITCHING_LOG
+        counts = PITCHER_COUNTS
+    raw = _with_context(_side_lines(latest, *lists), context)
     # Parse each field once; the refusal reason then reads the parsed and raw
     # columns, so no parse expression is evaluated twice per line.
     values: dict[str, Column] = {name: count_text(F.col(f"line.{field}")) for name, field in counts.items()}

@@ -13,7 +13,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -40,7 +40,18 @@ def _fit_score(df: DataFrame, features: list[str], estimator, label: str) -> Dat
     return model.transform(df)
 
 
-def home_win_features(games: DataFrame) -> DataFrame:
+def _line_form(log: DataFrame, games: DataFrame, name: str, over: Column, under: Column) -> DataFrame:
+    """(game_id, team_id, name): a ratio of sums over a team's lines of the season before each game.
+
+    Lines are summed per team and game first, so the window sees one row per game.
+    """
+    per_game = counted_lines(log, games).groupBy("team_id", "season", "game_id", "game_date").agg(F.sum(over).alias("over"), F.sum(under).alias("under"))
+    w = _prior(["team_id", "season"])
+    return per_game.select("game_id", "team_id", safe_ratio(F.sum("over").over(w), F.sum("under").over(w)).alias(name))
+
+
+def home_win_features(games: DataFrame, batting: DataFrame, pitching: DataFrame) -> DataFrame:
+    """Both teams' record, batting and pitching of the season as known before each game."""
     g = games.select(
         "game_id", "game_date", season_of("game_date").alias("season"),
         "home_team_id", "away_team_id", "home_score", "away_score",
@@ -58,29 +69,33 @@ def home_win_features(games: DataFrame) -> DataFrame:
     ).select("game_id", "game_date", "season", "s.*")
     w = _prior(["team_id", "season"])
     form = sides.select(
-        "game_id", "home",
+        "game_id", "team_id", "home",
         F.count(F.lit(1)).over(w).alias("played"),
         F.sum(F.when(F.col("margin") > 0, 1).otherwise(0)).over(w).alias("wins"),
         F.sum("margin").over(w).alias("margin_sum"),
+    ).join(_line_form(batting, games, "avg", F.col("hits"), F.col("ab")), ["game_id", "team_id"], "left").join(
+        _line_form(pitching, games, "era", 27.0 * F.col("earned_runs"), outs_from_ip(F.col("ip"))), ["game_id", "team_id"], "left"
     ).select(
-        "game_id", "home",
+        "game_id", "home", *[F.coalesce(F.col(c).cast("double"), F.lit(usual)).alias(c) for c, usual in USUAL_FORM.items()],
         F.coalesce(safe_ratio(F.col("wins"), F.col("played")), F.lit(0.5)).alias("win_pct"),
         F.coalesce(safe_ratio(F.col("margin_sum"), F.col("played")), F.lit(0.0)).alias("margin_pg"),
         F.col("played").cast("double").alias("played"),
     )
-    home = form.where("home = 1").drop("home").select("game_id", *[F.col(c).alias(f"home_{c}") for c in ("win_pct", "margin_pg", "played")])
-    away = form.where("home = 0").drop("home").select("game_id", *[F.col(c).alias(f"away_{c}") for c in ("win_pct", "margin_pg", "played")])
+    home, away = (form.where(F.col("home") == side).select("game_id", *[F.col(c).alias(f"{name}_{c}") for c in FORM]) for side, name in ((1, "home"), (0, "away")))
     return g.join(home, "game_id").join(away, "game_id").withColumn(
         "label", (F.col("home_score") > F.col("away_score")).cast("double")
     )
 
 
-HOME_WIN_FEATURES = ["home_win_pct", "home_margin_pg", "away_win_pct", "away_margin_pg", "home_played", "away_played"]
+USUAL_FORM = {"avg": 0.25, "era": 4.0}
+"""What a team's batting average and earned run average are taken to be before its first game."""
+FORM = ("win_pct", "margin_pg", "avg", "era", "played")
+HOME_WIN_FEATURES = [f"{side}_{c}" for c in FORM for side in ("home", "away")]
 
 
-def home_win_model(games: DataFrame) -> DataFrame:
+def home_win_model(games: DataFrame, batting: DataFrame, pitching: DataFrame) -> DataFrame:
     """Probability that the home team wins, from both teams' form before the game."""
-    df = _split(home_win_features(games))
+    df = _split(home_win_features(games, batting, pitching))
     scored = _fit_score(df, HOME_WIN_FEATURES, LogisticRegression(maxIter=50, regParam=0.01), "label")
     return scored.select(
         "game_id", "game_date", "season", "home_team_id", "away_team_id", "split",

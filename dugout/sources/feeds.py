@@ -32,7 +32,8 @@ def scan_schedule(schedule: DataFrame, day: dt.date | str) -> DataFrame:
 def scan_schedule_range(schedule: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """Listings whose game_date text reads as a yyyy-MM-dd date in [start, end]."""
     d = date_text("game_date")
-    return schedule.where(d.between(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")))
+    # Dates written so sort as text, so the range also reaches the scan.
+    return schedule.where(F.col("game_date").between(str(start), str(end))).where(d.between(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")))
 
 
 def _lines_after_header(c: str):

@@ -214,7 +214,7 @@ def test_ratings_match_brute_force(spark):
 
 def test_models_score_held_out_season(spark):
     t = TableSet(spark, os.path.join(data_root(), "sf0.01"))
-    scored = models.home_win_model(t.games)
+    scored = models.home_win_model(t.games, t.batting_log, t.pitching_log)
     test = scored.where("split = 'test'").toPandas()
     assert len(test) > 0 and test.p_home_win.between(0, 1).all()
     majority = max(test.home_won.mean(), 1 - test.home_won.mean())

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from dugout.operators.components import connected_components
-from dugout.plans import load
+from dugout.plans import load, refresh
 from dugout.plans.models import _split
 from dugout.schemas import REJECTS, TABLES
 from dugout.session import scratch_path
 from dugout.sources.warehouse import Warehouse, seed_game_types
 from dugout.streaming.loads import boxscores_to_log_batch, log_to_fact_batch, profiles_to_players_batch, schedule_to_games_batch
+from conftest import assert_same_rows
 from feeds_builder import T0, batter, boxscore, frames, listing, profile
 
 
@@ -216,3 +217,30 @@ def test_rolled_back_loads_leave_no_trace(two_days, together):
         load.roll_back_loads(warehouse, *feeds, last, last)
         assert {name: rows(warehouse.read(name)) for name in TABLES} == {name: whole[first][name] for name in TABLES}
         assert not warehouse.exists("rejects") or "2025, 7, 5" not in str(rows(warehouse.read("rejects")))
+
+
+def test_later_lines_continue_the_facts_without_rewriting_them(two_days, monkeypatch):
+    first, last, feeds, new, whole = two_days
+    warehouse = new("continued")
+    kinds = []
+    write = warehouse._write
+    monkeypatch.setattr(warehouse, "_write", lambda name, df, kind, *rest: (kinds.append((name, kind)), write(name, df, kind, *rest)))
+    load.backfill(warehouse, *feeds, first, first, last)
+    kinds.clear()
+    load.backfill(warehouse, *feeds, last, last, last)
+    assert ("batting_to_date", "rows") in kinds and ("batting_to_date", "seasons") not in kinds
+    assert {name: rows(warehouse.read(name)) for name in TABLES} == {name: whole[last][name] for name in TABLES}
+
+
+@pytest.mark.parametrize("fact, log", [("batting_to_date", "batting_log"), ("pitching_to_date", "pitching_log")])
+def test_facts_updated_with_later_and_late_lines_equal_a_rebuild(spark, sf_small, warehouse, fact, log):
+    warehouse.overwrite("games", spark.read.parquet(f"{sf_small}/games.parquet"))
+    lines = spark.read.parquet(f"{sf_small}/{log}.parquet")
+    cut = dt.date(2025, 5, 1)
+    late = (F.col("game_date") > F.lit(cut)) | (F.col("player_id") % 7 == 0) & (F.col("game_id") % 3 == 0)
+    warehouse.overwrite(log, lines.where(~late))
+    warehouse.overwrite(fact, refresh.BUILDERS[fact](warehouse.read(log), warehouse.read("games")))
+    appended = lines.where(late).checkpoint()
+    warehouse.append(log, appended)
+    refresh.update_fact(warehouse, fact, appended, spark.createDataFrame([], "player_id long, season int"))
+    assert_same_rows(warehouse.read(fact), [tuple(r) for r in refresh.BUILDERS[fact](lines, warehouse.read("games")).collect()])
