@@ -76,6 +76,11 @@ def piece_encoder(tokenizer_file: str, pieces: str) -> PieceEncoder:
     return PieceEncoder(tokenizer_file, pieces)
 
 
+def release_encoders() -> None:
+    """Free the pieces that this worker remembers from encoding texts earlier, some hundred MB."""
+    piece_encoder.cache_clear()
+
+
 def encoded_blocks(
     batches: Iterator[pa.RecordBatch], tokenizer_file: str, pieces: str, end_id: int
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:

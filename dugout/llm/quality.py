@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dugout.llm import words as W
+from dugout.llm.encoding import release_encoders
 from dugout.session import scratch_path
 
 BUCKETS = 1 << 18
@@ -51,6 +52,7 @@ def _ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release_encoders()
     raw, trusted = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
     for rows, data, offsets in W.text_blocks(batches):
         text, bucket = _ngrams(data, offsets)

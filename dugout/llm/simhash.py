@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from dugout.llm import words as W
 from dugout.llm.documents import document_key
+from dugout.llm.encoding import release_encoders
 from dugout.operators.components import connected_components
 from dugout.session import scratch_path
 
@@ -71,6 +72,7 @@ def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
     """(doc_id, fingerprint as a signed long) of every document; no words: zero."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_encoders()
         for rows, data, offsets in W.text_blocks(batches):
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), pa.array(fingerprint_texts(data, offsets, shingle).view(np.int64))], ["doc_id", "fingerprint"]
