@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dugout.llm.documents import document_key
+from dugout.llm.documents import with_key
 
 WINDOW_WORDS = 10
 KEYS_AT_ONCE = 20_000
@@ -96,9 +96,9 @@ def find_benchmark_hits(documents: DataFrame, benchmark: DataFrame, size: int =
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """The documents that share no window with the benchmark."""
-    keyed = documents.withColumn("key", document_key())
-    hits = find_benchmark_hits(keyed.select(F.col("key").alias("doc_id"), "text"), benchmark, size)
-    return keyed.join(hits.where("n_hit > 0").select(F.col("doc_id").alias("key")), "key", "left_anti").drop("key")
+    keyed = with_key(documents)
+    hits = find_benchmark_hits(keyed.select(F.col("key").alias("doc_id"), "row.text"), benchmark, size)
+    return keyed.join(hits.where("n_hit > 0").select(F.col("doc_id").alias("key")), "key", "left_anti").select("row.*")
 
 
 def cut_hits(text: Column, hits: Column) -> Column:

@@ -118,25 +118,28 @@ def find_template_lines(documents: DataFrame) -> DataFrame:
     return fitting.join(kept, "template").select("doc_id", "text_key", "line", "first_doc")
 
 
-def drop_template_lines(documents: DataFrame) -> DataFrame:
-    """The documents with boilerplate lines cut from text, and two more columns: n_lines and n_dropped.
+def drop_template_lines(documents: DataFrame, counts: bool = True) -> DataFrame:
+    """The documents with boilerplate lines cut from text, and with `counts` two more columns: n_lines and n_dropped.
 
     documents: doc_id, text and any others, which are kept as they are. Null
     texts stay null and have no lines; a document without a doc_id keeps all
-    its lines, as does one that would have no word left.
+    its lines, as does one that would have no word left. Columns that are already
+    named n_lines or n_dropped give way to the counts.
     """
     dropped = (
         find_template_lines(documents).where("doc_id > first_doc")
         .groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("dropped_lines"))
     )
-    keyed = documents.withColumn("text_key", F.xxhash64("text"))
+    keyed = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"), F.struct("*").alias("row"))
     lines = F.split("text", "\n")
     kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("dropped_lines", i)), "\n")
+    added = ["n_lines", "n_dropped"] if counts else []
+    columns = [F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in documents.columns if c not in added]
     return (
         keyed.join(dropped, ["doc_id", "text_key"], "left")
         .withColumn("dropped_lines", F.when(kept.rlike(r"[^\x20\x09-\x0D]"), F.col("dropped_lines")))
         .withColumn("n_lines", F.when(F.col("text").isNull(), F.lit(0)).otherwise(F.size(lines)).cast("long"))
         .withColumn("n_dropped", F.when(F.col("dropped_lines").isNull(), F.lit(0)).otherwise(F.size("dropped_lines")).cast("long"))
         .withColumn("text", F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(kept))
-        .select(*documents.columns, "n_lines", "n_dropped")
+        .select(*columns, *added)
     )

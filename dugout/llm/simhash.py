@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout.llm import words as W
-from dugout.llm.documents import document_key
+from dugout.llm.documents import with_key
 from dugout.llm.encoding import release_encoders
 from dugout.operators.components import connected_components
 from dugout.session import scratch_path
@@ -231,8 +231,8 @@ def keep_one_of_each(documents: DataFrame, shingle: int = 3, distance: int = 3)
 
     A document without a doc_id stays if no near-duplicate has one; of several such documents one stays.
     """
-    keyed = documents.withColumn("key", document_key())
-    classes = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"), shingle, distance)
+    keyed = with_key(documents)
+    classes = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text"), shingle, distance)
     kept = classes.where("doc_id = component_id").select(F.col("doc_id").alias("key"))
-    with_id, without = (keyed.where(c).join(kept, "key", "left_semi") for c in ("doc_id is not null", "doc_id is null"))
-    return with_id.unionByName(without.dropDuplicates(["key"])).drop("key")
+    with_id, without = (keyed.where(c).join(kept, "key", "left_semi") for c in ("row.doc_id is not null", "row.doc_id is null"))
+    return with_id.unionByName(without.dropDuplicates(["key"])).select("row.*")

@@ -156,6 +156,10 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
         if held:
             yield write()
 
+    # Without documents no task makes the folder, and it must be there to be read.
+    spark = documents.sparkSession
+    new = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    new.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(new)
     ordered = documents.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     return ordered.mapInArrow(run, "file string, n_documents long, n_tokens long")
 
