@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.llm.decontamination import drop_contaminated
-from dugout.llm.documents import document_key
+from dugout.llm.documents import with_key
 from dugout.llm.line_templates import drop_template_lines
 from dugout.llm.packing import pack_documents
 from dugout.llm.quality import score_quality
@@ -17,14 +17,15 @@ from dugout.session import scratch_path
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, also those without a doc_id."""
-    keyed = docs.withColumn("key", document_key())
-    scores = score_quality(keyed.select(F.col("key").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return keyed.join(scores.where("kept").select(F.col("doc_id").alias("key")), "key", "left_semi").drop("key")
+    keyed = with_key(docs)
+    scores = score_quality(keyed.select(F.col("key").alias("doc_id"), "row.text"), spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return keyed.join(scores.where("kept").select(F.col("doc_id").alias("key")), "key", "left_semi").select("row.*")
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without recurring boilerplate lines; n_chars follows the text."""
-    return drop_template_lines(docs).selectExpr(*(f"{'char_length(text)' if c == 'n_chars' else c} as {c}" for c in docs.columns))
+    cut = drop_template_lines(docs, counts=False)
+    return cut.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in cut.columns else cut
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
