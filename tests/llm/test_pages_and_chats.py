@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from dugout.llm.pages import extract_main_text, shared_lines
+from dugout.llm.pages import extract_main_text, page_lines, shared_lines
 from dugout.llm.transcripts import best_path, fit_speakers, parse_transcripts, span_scores
 
 
@@ -84,3 +84,18 @@ def test_nulls_and_no_rows(spark, labelled):
     assert parse_transcripts(spark.createDataFrame([], "conv_id long, part long, text string"), model).count() == 0
     seen = np.array([0, 3, 5])
     assert span_scores(model, seen).shape == (7, 6) and len(best_path(model, seen, None, None)) == 3
+
+
+@pytest.mark.parametrize("html, text", [
+    ('<body class="right-sidebar"><article><p>Story</article>', "Story"),
+    ('<html class="no-js nav-open"><body><p>Story', "Story"),
+    ('<div class="social science"><article>Story</article></div>', "Story"),
+    ('<form action="/"><nav>Menu</nav><main>Story</main><input value="x"></form>', "Story"),
+    ('<article><p class="ad">buy<p>Story</article>', "Story"),
+    ('<article><ul><li class="promo">buy<li>Story<ul><li>inner</ul><li>end</ul></article>', "Story\ninner\nend"),
+    ('<article>Story<form><label>Mail</label></form></article><div class="comments"><article>First!</article></div>', "Story"),
+    ('<article>Story<div class="share">Tell all</div><table><tr><td class="ad">buy<td>cell</table></article>', "Story\ncell"),
+])
+def test_common_markup_keeps_its_story(html, text):
+    # Markup made up for the test.
+    assert "\n".join(line for _, line in page_lines(html)) == text
