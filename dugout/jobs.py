@@ -180,20 +180,21 @@ def _line_context(t: TableSet, kind: str) -> DataFrame:
     return ingest.line_context(t.schedule_feed) if kind == "batting" else ingest.load_games(t.schedule_feed)[0]
 
 
-def load_batting_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _load_lines(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
-    typed = ingest.typed_lines(t.boxscore_feed, _line_context(t, "batting"), "batting").checkpoint()
-    lines, refused = ingest.split_lines(typed, "batting")
-    _report_refusals(new_warehouse(spark), refused)
+    context = _line_context(t, kind)
+    typed = ingest.typed_lines(t.boxscore_feed, context, kind).checkpoint()
+    lines, refused = ingest.split_lines(typed, kind)
+    _report_refusals(new_warehouse(spark), refused.unionByName(ingest.unmatched_boxscores(t.boxscore_feed, context)))
     return lines
 
 
+def load_batting_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load_lines(spark, tables_dir, "batting")
+
+
 def load_pitching_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = TableSet(spark, tables_dir)
-    typed = ingest.typed_lines(t.boxscore_feed, _line_context(t, "pitching"), "pitching").checkpoint()
-    lines, refused = ingest.split_lines(typed, "pitching")
-    _report_refusals(new_warehouse(spark), refused)
-    return lines
+    return _load_lines(spark, tables_dir, "pitching")
 
 
 def _append_job(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
