@@ -54,3 +54,22 @@ def test_forecast_equals_all_outcomes(spark):
 
 def test_a_league_without_games_has_no_forecast(spark):
     assert season_win_forecast(spark.createDataFrame([], GAMES), frames(spark)[0]).count() == 0
+
+
+def test_no_row_is_kept_per_team_and_draw(spark, monkeypatch):
+    """A large league, made up for the test, whose teams all play on: only ranges and possible leaders are stored."""
+    frame = type(spark.range(1))
+    kept, checkpoint = [], frame.checkpoint
+
+    def counted(df, *args, **kwargs):
+        kept.append(checkpoint(df, *args, **kwargs))
+        return kept[-1]
+
+    monkeypatch.setattr(frame, "checkpoint", counted)
+    teams, draws = range(1, 201), 1000
+    games = [(t, t, t % 200 + 1, 5, 3, 1, D, 9, 100) for t in teams]
+    listed = [listing(1000 * k + t, "2025-08-01", home=(t, "H"), away=((t + k) % 200 + 1, "A")) for t in teams for k in range(1, 6)]
+    forecast = season_win_forecast(spark.createDataFrame(games, GAMES), frames(spark, listed)[0], draws=draws)
+    assert forecast.count() == len(teams)
+    assert forecast.agg({"best_record_odds": "sum"}).first()[0] == pytest.approx(1)
+    assert max(df.count() for df in kept) < len(teams) * draws / 2
