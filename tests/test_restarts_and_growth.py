@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from dugout.operators.components import connected_components
 from dugout.plans import load, refresh
+from dugout.plans.facts import batting_to_date
 from dugout.plans.models import _split
 from dugout.schemas import REJECTS, TABLES
 from dugout.session import scratch_path
 from dugout.sources.warehouse import Warehouse, seed_game_types
-from dugout.streaming.loads import boxscores_to_log_batch, log_to_fact_batch, profiles_to_players_batch, schedule_to_games_batch
+from dugout.streaming.loads import boxscores_to_log_batch, log_to_fact_batch, profiles_to_players_batch, schedule_to_games_batch, stream_batting_fact
 from conftest import assert_same_rows
 from feeds_builder import T0, batter, boxscore, frames, listing, profile
 
@@ -244,3 +245,15 @@ def test_facts_updated_with_later_and_late_lines_equal_a_rebuild(spark, sf_small
     warehouse.append(log, appended)
     refresh.update_fact(warehouse, fact, appended, spark.createDataFrame([], "player_id long, season int"))
     assert_same_rows(warehouse.read(fact), [tuple(r) for r in refresh.BUILDERS[fact](lines, warehouse.read("games")).collect()])
+
+
+def test_a_delivery_of_many_files_is_one_micro_batch(spark, sf_small, warehouse):
+    """The fact is rewritten once per delivery, not once per file, and a later run goes on from there."""
+    lines = spark.read.parquet(f"{sf_small}/batting_log.parquet").limit(60).checkpoint()
+    warehouse.overwrite("games", spark.read.parquet(f"{sf_small}/games.parquet"))
+    landing, progress = scratch_path(spark, "landing"), scratch_path(spark, "progress")
+    for delivery in (0, 1):
+        lines.where(F.col("game_id") % 2 == delivery).repartition(5).write.mode("append").parquet(landing)
+        fact = stream_batting_fact(spark, landing, warehouse, progress, files_per_batch=None)
+    assert warehouse.read("_commits_batting_fact").count() == 2
+    assert_same_rows(fact, [tuple(r) for r in batting_to_date(lines, warehouse.read("games")).collect()])
