@@ -46,6 +46,20 @@ def test_shared_lines_are_a_longest_common_subsequence():
         assert len(shared_lines(a, b)) == best[-1, -1]
 
 
+def test_many_equal_lines_are_aligned_at_once():
+    assert shared_lines(["yes", "no"] * 5000, ["no"] * 9000) == set(range(1, 10_000, 2))
+
+
+def test_articles_lose_what_all_articles_around_them_share(spark):
+    """A notice without telling markup stands in every article; one sentence is shared by some of them only."""
+    page = lambda *body: "<article>" + "".join(f"<p>{x}</p>" for x in body) + "</article>"
+    own = [[f"Headline {i}", f"The story of town {i} takes a long sentence to tell", *["Rain is due"] * (2 < i < 7)] for i in range(10)]
+    rows = [(i, f"http://h/x/{i}", page(first, "Tell your friends", *rest)) for i, (first, *rest) in enumerate(own)]
+    rows += [(20 + i, f"http://small/{i}", page(f"Town {i} has a long story", "Rain is due")) for i in range(3)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()}
+    assert got == {i: "\n".join(x) for i, x in enumerate(own)} | {20 + i: f"Town {i} has a long story\nRain is due" for i in range(3)}
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     rng, rows = random.Random(5), []
