@@ -96,7 +96,8 @@ def hitting_streaks(log: DataFrame, games: DataFrame) -> DataFrame:
 
 def rolling_form(log: DataFrame, games: DataFrame, days: int = 7) -> DataFrame:
     """Trailing `days`-day totals per hitter on each date played, across seasons."""
-    lines = counted_lines(log, games)
+    # One exchange serves the daily totals and the window.
+    lines = counted_lines(log, games).repartition("player_id")
     daily = lines.groupBy("player_id", "game_date").agg(
         F.count(F.lit(1)).alias("games"), F.sum("ab").alias("ab"), F.sum("hits").alias("hits"), F.sum("hr").alias("hr")
     )

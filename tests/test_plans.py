@@ -105,3 +105,11 @@ def test_a_batch_of_an_old_and_a_new_game_skips_the_games_between(spark, tmp_pat
 def test_model_features_are_computed_once(spark):
     t = TableSet(spark, small())
     assert "Window" not in plan_text(models.next_game_hit_model(t.batting_log, t.pitching_log, t.games))
+
+
+@pytest.mark.parametrize("report", [reports.rolling_form])
+def test_lines_are_dealt_by_player_before_they_are_summed(spark, report):
+    t = TableSet(spark, small())
+    plan = plan_text(report(t.batting_log, t.games))
+    assert plan.count("Exchange hashpartitioning(player_id") == 1
+    assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning(player_id")
