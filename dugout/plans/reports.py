@@ -58,7 +58,8 @@ def home_away_splits(log: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def opponent_splits(log: DataFrame, games: DataFrame) -> DataFrame:
-    lines = counted_lines(log, games)
+    # Dealt first, lines are summed in shuffle partitions; a scan task would hold the totals of a whole file.
+    lines = counted_lines(log, games).repartition("player_id", "season")
     agg = lines.groupBy("player_id", "season", "opposing_team_id").agg(
         F.count(F.lit(1)).cast("int").alias("games"), *[_sum_int(c) for c in ("ab", "hits", "hr", "k")]
     )

@@ -107,7 +107,7 @@ def test_model_features_are_computed_once(spark):
     assert "Window" not in plan_text(models.next_game_hit_model(t.batting_log, t.pitching_log, t.games))
 
 
-@pytest.mark.parametrize("report", [reports.rolling_form])
+@pytest.mark.parametrize("report", [reports.rolling_form, reports.opponent_splits])
 def test_lines_are_dealt_by_player_before_they_are_summed(spark, report):
     t = TableSet(spark, small())
     plan = plan_text(report(t.batting_log, t.games))
