@@ -22,6 +22,7 @@ from dugout.llm.packing import pack_documents
 from dugout.llm.passages import remove_repeated_passages
 from dugout.llm.quality import score_quality
 from dugout.llm.scoring import ORDERS, SLOTS, _count_bits, _learn_weights, score_documents
+from dugout.llm.word_mixing import CONTEXTS, ENDINGS, STEPS, WordCodes, mix_words
 from dugout.llm.simhash import keep_one_of_each, near_duplicates
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -202,6 +203,24 @@ def test_base_scores_and_held_out_spelling(documents, texts, empty):
     assert score_documents(empty).count() == 0
 
 
+def test_scores_depend_on_the_order_of_words(spark):
+    """Made-up texts: the same four words in an order that the other texts have, and reversed."""
+    rows = [(i, "north wind brings rain") for i in range(60)] + [(i, "rain north brings wind" if i % 2 else "wind rain north brings") for i in range(60, 70)] + [(70, "rain brings wind north")]
+    score = {r.doc_id: r.score for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert score[0] > score[70] + 1
+
+
+def test_probabilities_of_all_words_sum_to_one_in_every_context():
+    rng = np.random.default_rng(1)
+    n = rng.integers(0, 50, (3000, 2))
+    codes = WordCodes(n.sum(axis=1))
+    seen = np.zeros((2, CONTEXTS, 2 * STEPS), np.float32)
+    np.add.at(seen, (rng.integers(0, 2, 9000), rng.integers(0, 9, 9000), rng.choice(codes.leave, 9000)), 1)
+    by_context, further = mix_words(codes, n, seen, np.arange(CONTEXTS) % ENDINGS)
+    total = np.exp(by_context[:, codes.leave] + further).sum(axis=1)
+    assert total == pytest.approx(np.ones_like(total), rel=1e-4)
+
+
 def test_every_word_trains_the_mixing_weights():
     rng = random.Random(2)
     batches = [pa.RecordBatch.from_pydict({"word": ["".join(rng.choices(letters, k=6)) for _ in range(5000)]}) for letters in ("abcde", "vwxyz")]
