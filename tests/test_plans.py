@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from dugout import jobs
-from dugout.operators.append import between_groups
+from dugout.operators.append import between_groups, decide_batches
 from dugout.plans import facts, ingest, models, reports
 from dugout.sources.tables import TableSet
 from dugout.sources.warehouse import Warehouse
@@ -113,3 +113,12 @@ def test_lines_are_dealt_by_player_before_they_are_summed(spark, report):
     plan = plan_text(report(t.batting_log, t.games))
     assert plan.count("Exchange hashpartitioning(player_id") == 1
     assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning(player_id")
+
+
+def test_a_delivery_is_compared_with_the_log_without_broadcasts(spark):
+    """Broadcast keys of a delivery pass through Spark's driver, so they grow with the delivery."""
+    lines = spark.createDataFrame([(11, 1, 1), (12, 1, 0)], "player_id long, game_id long, is_home int")
+    stored = spark.createDataFrame([(12, 1)], "player_id long, game_id long")
+    decided = decide_batches(stored, lines, ["player_id", "game_id"], ["game_id", "is_home"], ["game_id"], "game_id")
+    assert sorted((r.player_id, r._accepted) for r in decided.collect()) == [(11, True), (12, False)]
+    assert "Broadcast" not in plan_text(decided)
