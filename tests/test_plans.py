@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from dugout import jobs
 from dugout.operators.append import between_groups, decide_batches
-from dugout.plans import facts, ingest, models, reports
+from dugout.plans import facts, ingest, models, refresh, reports
 from dugout.sources.tables import TableSet
 from dugout.sources.warehouse import Warehouse
 
@@ -122,3 +122,15 @@ def test_a_delivery_is_compared_with_the_log_without_broadcasts(spark):
     decided = decide_batches(stored, lines, ["player_id", "game_id"], ["game_id", "is_home"], ["game_id"], "game_id")
     assert sorted((r.player_id, r._accepted) for r in decided.collect()) == [(11, True), (12, False)]
     assert "Broadcast" not in plan_text(decided)
+
+
+def test_a_stored_fact_is_dealt_once(spark, monkeypatch):
+    """Its rows are computed in the order of its files, so storing them moves none."""
+    wh, plans = jobs.loaded_warehouse(spark, small()), []
+    prepare = wh._prepare
+    monkeypatch.setattr(wh, "_prepare", lambda *args: plans.append(prepare(*args)) or plans[-1])
+    built = refresh.build_fact(wh, "batting_to_date")
+    assert "Exchange" not in plan_text(plans[0])
+    assert "rangepartitioning(season" in plan_text(facts.batting_to_date(wh.read("batting_log"), wh.read("games"), in_ranges=True))
+    plain = facts.batting_to_date(wh.read("batting_log"), wh.read("games"))
+    assert built.exceptAll(plain).isEmpty() and plain.exceptAll(built).isEmpty()
